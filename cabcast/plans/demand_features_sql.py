@@ -16,7 +16,7 @@ def _fill(expr: str, value: str) -> str:
     return f"COALESCE(CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END, {value})"
 
 
-_WEATHER_DAYS = """
+WEATHER_DAYS_CTE = """
 wx AS (
   SELECT CAST(try_strptime(Date, '%d/%m/%Y') AS DATE) AS wday, Maximum, Minimum, Average,
          Precipitation, new_snow, snow_depth
@@ -28,7 +28,7 @@ wx AS (
 _SPLIT = ("CASE WHEN tpep_pickup_datetime < TIMESTAMP '2024-02-01' THEN 'train' "
           "WHEN tpep_pickup_datetime < TIMESTAMP '2024-02-08' THEN 'valid' ELSE 'test' END")
 
-_ENRICHED_SELECT = f"""
+ENRICHED_SELECT = f"""
   SELECT t.VendorID, t.tpep_pickup_datetime, t.tpep_dropoff_datetime,
          {_fill('t.passenger_count', '0.0')} AS passenger_count, t.trip_distance,
          {_fill('t.RatecodeID', '0.0')} AS RatecodeID,
@@ -64,7 +64,7 @@ SELECT Date, Maximum, Minimum, Average, Departure, HDD, CDD, Precipitation,
        NewSnow AS new_snow, SnowDepth AS snow_depth
 FROM weather"""
 
-ENRICH_TRIPS_SQL = f"WITH {_WEATHER_DAYS}\n{_ENRICHED_SELECT}"
+ENRICH_TRIPS_SQL = f"WITH {WEATHER_DAYS_CTE}\n{ENRICHED_SELECT}"
 
 CONCAT_TRIP_BATCHES_SQL = f"""
 SELECT {TRIP_COLUMNS} FROM trips
@@ -88,8 +88,8 @@ SELECT {TRIP_COLUMNS},
 FROM trips"""
 
 _FEATURED = f"""
-{_WEATHER_DAYS},
-enriched AS ({_ENRICHED_SELECT}),
+{WEATHER_DAYS_CTE},
+enriched AS ({ENRICHED_SELECT}),
 featured AS (
   SELECT {_SPLIT} AS split, *, {_CALENDAR},
          strftime(tpep_pickup_datetime, '%Y-%m-%d %H') AS year_month_day_hour
@@ -144,7 +144,7 @@ _MEASURES = ["Maximum_max", "Minimum_max", "passenger_count_sum", "day_of_week_m
 _LAG_VALUES = _MEASURES + ["qty_travels"]
 
 _PANEL = f"""
-{_WEATHER_DAYS},
+{WEATHER_DAYS_CTE},
 prow AS (
   SELECT {_SPLIT} AS split, date_trunc('hour', t.tpep_pickup_datetime) AS hr, t.PULocationID,
          t.VendorID, {_fill('wx.Maximum', '41.0')} AS mx, {_fill('wx.Minimum', '28.0')} AS mn,
