@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01").cast("date")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("date")
 
 # Period-of-day labels and the hour at which each one ends (exclusive).
 PERIODS_OF_DAY = (("dawn", 6), ("morning", 12), ("afternoon", 18), ("evening", 24))
@@ -31,12 +34,12 @@ def hour_bucket(ts: str | Column) -> Column:
 def hour_index(ts: str | Column) -> Column:
     """Whole clock hours since 1970-01-01 00:00 on the naive clock (bigint)."""
     t = _col(ts)
-    return (F.datediff(F.to_date(t), EPOCH).cast("long") * 24 + F.hour(t)).cast("long")
+    return (F.datediff(F.to_date(t), _epoch()).cast("long") * 24 + F.hour(t)).cast("long")
 
 
 def day_index(day: str | Column) -> Column:
     """Days since 1970-01-01 for a date column."""
-    return F.datediff(_col(day), EPOCH)
+    return F.datediff(_col(day), _epoch())
 
 
 def day_key(ts: str | Column) -> Column:
