@@ -16,3 +16,18 @@ Sub-packages:
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so Python workers on executors run
+    them without having the package installed or on their path."""
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
+
+_ship_by_value()
