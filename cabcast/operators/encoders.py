@@ -24,7 +24,7 @@ def _text_columns(df: DataFrame) -> list[str]:
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str], exact_below: int = 100,
-                    rsd: float = 0.01) -> dict[str, tuple[int, bool]]:
+                    rsd: float = 0.03) -> dict[str, tuple[int, bool]]:
     """Distinct non-null count per column: ``{column: (count, exact)}``.
 
     One HyperLogLog pass screens every column; columns estimated at or below
@@ -68,7 +68,7 @@ class CategoryEncoders:
     def fit(cls, train: DataFrame, exclude: Sequence[str], order_col: str,
             max_categories: int = 15) -> "CategoryEncoders":
         candidates = [c for c in _text_columns(train) if c not in set(exclude)]
-        counts = distinct_counts(train, candidates, exact_below=max(100, 4 * max_categories))
+        counts = distinct_counts(train, candidates, exact_below=max(100, 4 * max_categories), rsd=0.03)
         categorical = [c for c in candidates
                        if counts[c][1] and counts[c][0] <= max_categories]
         vocab: dict[str, list[str]] = {c: [] for c in categorical}

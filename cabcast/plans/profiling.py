@@ -159,7 +159,7 @@ def approx_category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame
     """Estimated distinct counts of text columns; exact for small counts."""
     df = _enriched_featured(spark, data_dir)
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    counts = distinct_counts(df, text, exact_below=100, rsd=0.02)
+    counts = distinct_counts(df, text, exact_below=100, rsd=0.03)
     return spark.createDataFrame([(c, counts[c][0]) for c in text],
                                  "column string, n_distinct_est bigint")
 

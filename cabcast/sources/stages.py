@@ -9,6 +9,7 @@ completed stage instead of recomputing everything.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,7 @@ class StageStore:
         self.resume = resume
         self.completed: list[str] = []
         self.reused: list[str] = []
+        self.seconds: dict[str, float] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -78,6 +80,7 @@ class StageStore:
     def stage(self, name: str, build: Callable[[], DataFrame],
               partition_by: Sequence[str] | None = None, params: object = None) -> DataFrame:
         """Return stage ``name``, building and writing it unless already done."""
+        start = time.time()
         if self.resume and self.is_done(name, params):
             self.reused.append(name)
             return self.spark.read.parquet(self.path(name)).select(*self._columns(name))
@@ -87,4 +90,5 @@ class StageStore:
                                     "key string, columns array<string>")
          .coalesce(1).write.mode("overwrite").json(self._marker(name)))
         self.completed.append(name)
+        self.seconds[name] = round(time.time() - start, 3)
         return out
