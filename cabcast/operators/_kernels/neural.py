@@ -120,3 +120,139 @@ def train_lstm(x: np.ndarray, y: np.ndarray, units: int = 50, epochs: int = 20,
 
 def predict_lstm(p: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     return _lstm_forward(p, x)[0]
+
+
+# ---------------------------------------------------------------------------
+# Many series at once: one network per series, trained side by side
+# ---------------------------------------------------------------------------
+
+class BatchedAdam:
+    """Adam over parameters with a leading series axis; inactive series are left untouched."""
+
+    def __init__(self, params: dict[str, np.ndarray], lr: float = 1e-3, b1: float = 0.9,
+                 b2: float = 0.999, eps: float = 1e-7):
+        self.p, self.lr, self.b1, self.b2, self.eps = params, lr, b1, b2, eps
+        self.m = {k: np.zeros_like(v) for k, v in params.items()}
+        self.v = {k: np.zeros_like(v) for k, v in params.items()}
+        n = next(iter(params.values())).shape[0]
+        self.t = np.zeros(n)
+
+    def step(self, grads: dict[str, np.ndarray], active: np.ndarray) -> None:
+        self.t = self.t + active
+        t = np.maximum(self.t, 1)
+        lr_t = self.lr * np.sqrt(1 - self.b2 ** t) / (1 - self.b1 ** t)
+        for k, g in grads.items():
+            shape = (-1,) + (1,) * (g.ndim - 1)
+            on = active.reshape(shape)
+            m = self.b1 * self.m[k] + (1 - self.b1) * g
+            v = self.b2 * self.v[k] + (1 - self.b2) * g * g
+            self.m[k] = np.where(on, m, self.m[k])
+            self.v[k] = np.where(on, v, self.v[k])
+            upd = lr_t.reshape(shape) * self.m[k] / (np.sqrt(self.v[k]) + self.eps)
+            self.p[k] = np.where(on, self.p[k] - upd, self.p[k])
+
+
+def _batches(lengths: list[int], batch: int, rngs: list[np.random.Generator]):
+    """Per step: (index array (S, batch), mask (S, batch)) for one epoch of every series."""
+    perms = [rng.permutation(n) for rng, n in zip(rngs, lengths)]
+    steps = max((n + batch - 1) // batch for n in lengths)
+    for s in range(steps):
+        idx = np.zeros((len(lengths), batch), dtype=int)
+        mask = np.zeros((len(lengths), batch))
+        for i, perm in enumerate(perms):
+            part = perm[s * batch:(s + 1) * batch]
+            idx[i, :len(part)] = part
+            mask[i, :len(part)] = 1.0
+        yield idx, mask
+
+
+def _t(a: np.ndarray) -> np.ndarray:
+    """Transpose the last two axes."""
+    return np.swapaxes(a, -1, -2)
+
+
+def _stack(xs: list[np.ndarray], ys: list[np.ndarray]):
+    width = max(len(x) for x in xs)
+    f = xs[0].shape[1]
+    X = np.zeros((len(xs), width, f))
+    Y = np.zeros((len(xs), width))
+    for i, (x, y) in enumerate(zip(xs, ys)):
+        X[i, :len(x)] = x
+        Y[i, :len(y)] = y
+    return X, Y
+
+
+def train_many(kind: str, xs: list[np.ndarray], ys: list[np.ndarray], seeds: list[int],
+               epochs: int = 20, batch: int | None = None, lr: float = 1e-3,
+               units: int = 50) -> dict[str, np.ndarray]:
+    """Train one ``mlp`` (50-50-1) or ``lstm`` (50 units) network per series, side by side.
+
+    Every series gets its own seeded initialisation, shuffling and Adam state;
+    the arithmetic of all series runs in the same array operations.
+    """
+    batch = batch or (16 if kind == "mlp" else 1)
+    rngs = [np.random.default_rng(s) for s in seeds]
+    f = xs[0].shape[1]
+    if kind == "mlp":
+        layers = [(f, units), (units, units), (units, 1)]
+        p = {}
+        for li, (a, b) in enumerate(layers, start=1):
+            p[f"W{li}"] = np.stack([_glorot(r, a, b) for r in rngs])
+            p[f"b{li}"] = np.zeros((len(rngs), b))
+    else:
+        p = {}
+        for gate in ("i", "g", "o"):
+            p[f"W{gate}"] = np.stack([_glorot(r, f, units) for r in rngs])
+            p[f"b{gate}"] = np.zeros((len(rngs), units))
+        p["V"] = np.stack([_glorot(r, units, 1) for r in rngs])
+        p["c"] = np.zeros((len(rngs), 1))
+    opt = BatchedAdam(p, lr)
+    X, Y = _stack(xs, ys)
+    lengths = [len(x) for x in xs]
+    rows = np.arange(len(xs))[:, None]
+    for _ in range(epochs):
+        for idx, mask in _batches(lengths, batch, rngs):
+            xb, yb = X[rows, idx], Y[rows, idx]
+            count = np.maximum(mask.sum(1, keepdims=True), 1.0)
+            active = (mask.sum(1) > 0).astype(float)
+            if kind == "mlp":
+                z1 = xb @ p["W1"] + p["b1"][:, None]
+                a1 = np.maximum(z1, 0)
+                z2 = a1 @ p["W2"] + p["b2"][:, None]
+                a2 = np.maximum(z2, 0)
+                out = (a2 @ p["W3"])[..., 0] + p["b3"]
+                d_out = (2.0 / count * (out - yb) * mask)[..., None]
+                g3 = _t(a2) @ d_out
+                d2 = (d_out @ _t(p["W3"])) * (z2 > 0)
+                g2 = _t(a1) @ d2
+                d1 = (d2 @ _t(p["W2"])) * (z1 > 0)
+                g1 = _t(xb) @ d1
+                opt.step({"W1": g1, "b1": d1.sum(1), "W2": g2, "b2": d2.sum(1),
+                          "W3": g3, "b3": d_out.sum(1)}, active)
+            else:
+                def gate(name):
+                    return xb @ p[f"W{name}"] + p[f"b{name}"][:, None]
+                i, g, o = _sigmoid(gate("i")), np.tanh(gate("g")), _sigmoid(gate("o"))
+                c = i * g
+                tc = np.tanh(c)
+                h = o * tc
+                out = (h @ p["V"])[..., 0] + p["c"]
+                d_out = (2.0 / count * (out - yb) * mask)[..., None]
+                gV = _t(h) @ d_out
+                dh = d_out @ _t(p["V"])
+                do = dh * tc
+                dc = dh * o * (1 - tc * tc)
+                dzi, dzg, dzo = dc * g * i * (1 - i), dc * i * (1 - g * g), do * o * (1 - o)
+                opt.step({"Wi": _t(xb) @ dzi, "bi": dzi.sum(1),
+                          "Wg": _t(xb) @ dzg, "bg": dzg.sum(1),
+                          "Wo": _t(xb) @ dzo, "bo": dzo.sum(1),
+                          "V": gV, "c": d_out.sum(1)}, active)
+    return p
+
+
+def predict_many(kind: str, p: dict[str, np.ndarray], xs: list[np.ndarray]) -> list[np.ndarray]:
+    out = []
+    for s, x in enumerate(xs):
+        single = {k: v[s] for k, v in p.items()}
+        out.append(predict_mlp(single, x) if kind == "mlp" else predict_lstm(single, x))
+    return out

@@ -224,37 +224,45 @@ def neural_one_step(df: DataFrame, keys: Sequence[str], order_col: str, value: s
 
     The scaler and the network see only the first ``floor(train_fraction n)``
     values; every look-back sample is kept and predicted, and predictions are
-    unscaled.  Networks are seeded from the series key.
+    unscaled.  Each series has its own network, seeded from its key; all series
+    of an Arrow batch train side by side in the same array operations.
     """
+    arrays = series_arrays(df, keys, order_col, value)
     key_fields = [df.schema[k] for k in keys]
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_fields)
     t_type = df.schema[order_col].dataType.simpleString()
     schema = f"{key_schema}, {order_col} {t_type}, split string, actual double, prediction double"
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_col)
-        y = pdf[value].to_numpy(dtype=float)
-        n = len(y)
-        n_train = int(np.floor(train_fraction * n))
-        if n_train <= look_back:
-            return pd.DataFrame(columns=[*keys, order_col, "split", "actual", "prediction"])
-        lo, hi = y[:n_train].min(), y[:n_train].max()
-        span = hi - lo if hi > lo else 1.0
-        z = (y - lo) / span
-        x = np.stack([z[i - look_back:i] for i in range(look_back, n)])
-        target = z[look_back:]
-        is_train = np.arange(look_back, n) < n_train
-        seed = _series_seed(tuple(pdf[k].iloc[0] for k in keys))
-        if network == "mlp":
-            params = NN.train_mlp(x[is_train], target[is_train], epochs=epochs, batch=16, seed=seed)
-            pred = NN.predict_mlp(params, x)
-        else:
-            params = NN.train_lstm(x[is_train], target[is_train], epochs=epochs, batch=1, seed=seed)
-            pred = NN.predict_lstm(params, x)
-        out = pdf.iloc[look_back:][[*keys, order_col]].copy()
-        out["split"] = np.where(is_train, "train", "test")
-        out["actual"] = y[look_back:]
-        out["prediction"] = pred * span + lo
-        return out
+    def run(batches):
+        for pdf in batches:
+            prepared = []
+            for i in range(len(pdf)):
+                y = np.asarray(pdf["values"].iloc[i], dtype=float)
+                n = len(y)
+                n_train = int(np.floor(train_fraction * n))
+                if n_train <= look_back:
+                    continue
+                lo, hi = y[:n_train].min(), y[:n_train].max()
+                span = hi - lo if hi > lo else 1.0
+                z = (y - lo) / span
+                x = np.stack([z[j - look_back:j] for j in range(look_back, n)])
+                is_train = np.arange(look_back, n) < n_train
+                key = tuple(pdf[k].iloc[i] for k in keys)
+                prepared.append((i, y, x, z[look_back:], is_train, lo, span, _series_seed(key)))
+            if not prepared:
+                continue
+            params = NN.train_many(network, [p[2][p[4]] for p in prepared],
+                                   [p[3][p[4]] for p in prepared], [p[7] for p in prepared],
+                                   epochs=epochs)
+            preds = NN.predict_many(network, params, [p[2] for p in prepared])
+            outs = []
+            for (i, y, x, _, is_train, lo, span, _), pred in zip(prepared, preds):
+                out = pd.DataFrame({k: [pdf[k].iloc[i]] * len(pred) for k in keys})
+                out[order_col] = list(pdf["times"].iloc[i])[look_back:]
+                out["split"] = np.where(is_train, "train", "test")
+                out["actual"] = y[look_back:]
+                out["prediction"] = pred * span + lo
+                outs.append(out)
+            yield pd.concat(outs, ignore_index=True)
 
-    return df.select(*keys, order_col, value).groupBy(*keys).applyInPandas(run, schema)
+    return arrays.repartition(_partitions(arrays), *keys).mapInPandas(run, schema)
