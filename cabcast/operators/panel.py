@@ -39,10 +39,19 @@ def aggregate_panel(df: DataFrame, keys: Sequence[str | Column],
 
 
 def next_period_target(panel: DataFrame, keys: Sequence[str], index: str, value: str,
-                       target: str, horizon: int = 1) -> DataFrame:
-    """``target`` is ``value`` of the same keys ``horizon`` buckets later, 0 if absent."""
+                       target: str, horizon: int = 1, within: str | None = None) -> DataFrame:
+    """``target`` is ``value`` of the same keys ``horizon`` buckets later, 0 if absent.
+
+    With ``within`` (a column constant over time ranges, such as a split label)
+    the later row counts only when it has the same ``within`` value.  The window
+    is then partitioned by ``keys`` alone, so it shares its shuffle with lag
+    windows on the same keys.
+    """
     w = Window.partitionBy(*keys).orderBy(index).rangeBetween(horizon, horizon)
-    return panel.withColumn(target, F.coalesce(F.max(value).over(w), F.lit(0)).cast("long"))
+    later = F.max(value).over(w)
+    if within is not None:
+        later = F.when(F.max(within).over(w) == F.col(within), later)
+    return panel.withColumn(target, F.coalesce(later, F.lit(0)).cast("long"))
 
 
 def drop_last_bucket(panel: DataFrame, group: Sequence[str], index: str) -> DataFrame:

@@ -25,7 +25,7 @@ from cabcast.operators.panel import (
 )
 from cabcast.operators.prepare import concat_tables, enrich_trips as enrich, weather_stage
 from cabcast.operators.splits import split_by_time
-from cabcast.session import job_dir
+from cabcast.session import ensure_checkpoint_dir, job_dir
 from cabcast.sources.stages import StageStore, input_signature, write_stage
 from cabcast.sources.tables import TRIPS_SCHEMA, read_table
 
@@ -84,7 +84,8 @@ def build_panel_all_hours(encoded: DataFrame) -> DataFrame:
         {**aggs, "VendorID": ["count"]})
     panel = panel.withColumns({HOUR_INDEX: hour_index("_hour"),
                                "year_month_day_hour": hour_key("_hour")})
-    panel = next_period_target(panel, ["split", ZONE], HOUR_INDEX, "VendorID_count", TARGET)
+    panel = next_period_target(panel, [ZONE], HOUR_INDEX, "VendorID_count", TARGET,
+                               within="split")
     return panel.select(*PANEL_KEYS, *PANEL_MEASURES, TARGET, HOUR_INDEX)
 
 
@@ -194,9 +195,11 @@ def ordinal_encode_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _panel_all_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-hours panel, checkpointed: it is small (zones x hours) and read twice."""
+    ensure_checkpoint_dir(spark)
     trips = _read(spark, data_dir, "trips")
     weather = weather_stage(_read(spark, data_dir, "weather"))
-    return panel_from_split(build_split(trips), weather, FIXED_PERIOD_ENCODER)
+    return panel_from_split(build_split(trips), weather, FIXED_PERIOD_ENCODER).checkpoint()
 
 
 def hourly_zone_panel(spark: SparkSession, data_dir: str) -> DataFrame:
