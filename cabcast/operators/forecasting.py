@@ -23,7 +23,9 @@ from cabcast.operators._kernels import neural as NN
 
 
 def _partitions(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """One partition per core: fits are CPU-bound, so an explicit count keeps adaptive
+    execution from packing many small rows (each a whole fit) into a single task."""
+    return max(1, df.sparkSession.sparkContext.defaultParallelism)
 
 
 def history_windows(dense: DataFrame, keys: Sequence[str], time_col: str, value: str,

@@ -9,6 +9,7 @@ completed stage instead of recomputing everything.
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Sequence
 
@@ -17,14 +18,41 @@ from pyspark.sql import DataFrame, SparkSession
 from cabcast.session import fingerprint
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system that owns it."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that owns it."""
+    fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (overwriting) through the cluster file system."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Read a small text file through the cluster file system; None if absent."""
+    if not path_exists(spark, path):
+        return None
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                 compression: str = "snappy") -> DataFrame:
     """Overwrite ``path`` with ``df`` and return the table read back."""
@@ -61,21 +89,23 @@ class StageStore:
         return f"{self.root}/{name}"
 
     def _marker(self, name: str) -> str:
-        return f"{self.root}/_done/{name}"
+        return f"{self.root}/_done/{name}.json"
 
     def _key(self, name: str, params: object) -> str:
         return fingerprint(name, self.signature, params)
 
+    def _stored(self, name: str) -> dict | None:
+        text = read_text(self.spark, self._marker(name))
+        return json.loads(text) if text else None
+
     def is_done(self, name: str, params: object = None) -> bool:
-        marker = self._marker(name)
-        if not (path_exists(self.spark, self.path(name) + "/_SUCCESS")
-                and path_exists(self.spark, marker + "/_SUCCESS")):
+        if not path_exists(self.spark, self.path(name) + "/_SUCCESS"):
             return False
-        stored = self.spark.read.json(marker).collect()
-        return bool(stored) and stored[0]["key"] == self._key(name, params)
+        stored = self._stored(name)
+        return bool(stored) and stored["key"] == self._key(name, params)
 
     def _columns(self, name: str) -> list[str]:
-        return list(self.spark.read.json(self._marker(name)).collect()[0]["columns"])
+        return list(self._stored(name)["columns"])
 
     def stage(self, name: str, build: Callable[[], DataFrame],
               partition_by: Sequence[str] | None = None, params: object = None) -> DataFrame:
@@ -86,9 +116,8 @@ class StageStore:
             return self.spark.read.parquet(self.path(name)).select(*self._columns(name))
         df = build()
         out = write_stage(df, self.path(name), partition_by)
-        (self.spark.createDataFrame([(self._key(name, params), df.columns)],
-                                    "key string, columns array<string>")
-         .coalesce(1).write.mode("overwrite").json(self._marker(name)))
+        write_text(self.spark, self._marker(name),
+                   json.dumps({"key": self._key(name, params), "columns": df.columns}))
         self.completed.append(name)
         self.seconds[name] = round(time.time() - start, 3)
         return out
