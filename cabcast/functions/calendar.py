@@ -105,3 +105,10 @@ def calendar_columns(ts: str | Column) -> dict[str, Column]:
         "year_month_day": day_key(t),
         "year_month_day_hour": hour_key(t),
     }
+
+
+def offset_keys(bucket: str | Column, hours: int) -> dict[str, Column]:
+    """The hour bucket moved back by 1..``hours`` clock hours, as ``{name}_{i}`` columns."""
+    b = _col(bucket)
+    name = bucket if isinstance(bucket, str) else "bucket"
+    return {f"{name}_{i}": F.timestamp_add("HOUR", F.lit(-i), b) for i in range(1, hours + 1)}

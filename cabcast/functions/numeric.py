@@ -81,3 +81,11 @@ def linear_combination(columns: Sequence[str], coefficients: Sequence[float],
         if coef != 0.0:
             expr = expr + F.col(name).cast("double") * F.lit(float(coef))
     return expr
+
+
+def log_transform(c: str | Column, kind: str = "log1p", inverse: bool = False) -> Column:
+    """``ln(x + 1)`` (durations) or ``ln(x)`` (counts), or their inverses."""
+    x = _col(c).cast("double")
+    if kind == "log1p":
+        return F.expm1(x) if inverse else F.log1p(x)
+    return F.exp(x) if inverse else F.when(x > 0, F.log(x))

@@ -226,3 +226,13 @@ def split_counts(spark: SparkSession, model_path: str, features: Sequence[str])
     names = spark.createDataFrame(list(enumerate(features)), "index int, feature string")
     return names.join(counts, "index", "left").select(
         "feature", F.coalesce("count", F.lit(0)).cast("long").alias("n_splits"))
+
+
+def score_models(df: DataFrame, models: dict[str, object]) -> DataFrame:
+    """One prediction column per model, named by its key; each model sees the input columns."""
+    out = df
+    for name, model in models.items():
+        scored = model.transform(out)
+        out = scored.withColumnRenamed("prediction", name).drop(FEATURES) \
+            if "prediction" in scored.columns else scored
+    return out

@@ -194,3 +194,10 @@ def enrich_trips(trips: DataFrame, weather_stage_df: DataFrame, zones: DataFrame
     if zones is not None:
         out = enrich_by_role(out, zones, "LocationID", {"PULocationID": "PU", "DOLocationID": "DO"})
     return fill_missing(out, fills)
+
+
+def apply_stages(df: DataFrame, stages: Sequence) -> DataFrame:
+    """Apply fitted transformers in order: objects with ``transform(df)`` or plain functions."""
+    for stage in stages:
+        df = stage.transform(df) if hasattr(stage, "transform") else stage(df)
+    return df

@@ -60,6 +60,20 @@ def arima_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_backtest(_hourly(spark, data_dir), ARIMA_ORDER)
 
 
+def arima_backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the rolling ARIMA(3,1,3) backtest per zone over the validation week.
+
+    Failed fits score as 0, as stored forecast runs do, and are counted.
+    """
+    bt = rolling_backtest(_hourly(spark, data_dir), ARIMA_ORDER)
+    pred = F.coalesce(F.col("prediction"), F.lit(0.0))
+    err = pred - F.col("actual")
+    return bt.groupBy(ZONE).agg(
+        F.count(F.lit(1)).alias("n_hours"), F.count_if(F.col("status") != "ok").alias("n_failed"),
+        F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
+        F.avg("actual").alias("actual_mean"))
+
+
 def sarima_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal ARIMA (3,1,3)(3,1,3,5) refitted on the previous 24 hourly counts."""
     return rolling_backtest(_hourly(spark, data_dir), SARIMA_ORDER)

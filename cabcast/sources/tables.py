@@ -132,3 +132,17 @@ def scan_csv(spark: SparkSession, path: str, sep: str = ",",
     if schema is not None:
         reader = reader.schema(schema).option("mode", "PERMISSIVE")
     return reader.csv(path)
+
+
+def ingest_csv(spark: SparkSession, source: str, destination: str, sep: str = ",",
+               renames: Mapping[str, str] | None = None,
+               schema: T.StructType | None = None) -> DataFrame:
+    """Convert a CSV export to a Parquet stage table with cleaned column names.
+
+    Column names are trimmed and inner blanks become underscores unless
+    ``renames`` names them explicitly; the table is overwritten and read back.
+    """
+    from cabcast.sources.stages import write_stage
+    df = scan_csv(spark, source, sep, schema)
+    mapping = {c: (renames or {}).get(c, "_".join(c.strip().split())) for c in df.columns}
+    return write_stage(df.withColumnsRenamed(mapping), destination)

@@ -164,3 +164,23 @@ def test_distribution_tails():
     assert f_cdf(3.787043840, 7, 7) == pytest.approx(0.95, abs=1e-6)
     assert normal_ppf(0.975) == pytest.approx(1.959963985, abs=1e-9)
     assert math.isnan(normal_ppf(1.0))
+
+
+def test_csv_ingest_round_trip_and_small_helpers(spark, tmp_path):
+    from cabcast.functions.calendar import offset_keys
+    from cabcast.functions.numeric import log_transform
+    from cabcast.operators.prepare import apply_stages
+    from cabcast.sources.tables import ingest_csv
+    # A made-up two-row weather export with a blank in a column name.
+    src = tmp_path / "weather.csv"
+    src.write_text("Date;New Snow;Maximum\n1/2/2024;T;40\n02/02/2024;0.5;41\n")
+    out = ingest_csv(spark, str(src), str(tmp_path / "stage"), sep=";")
+    assert out.columns == ["Date", "New_Snow", "Maximum"] and out.count() == 2
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 1, 0), 9.0)], "h timestamp_ntz, x double")
+    keys = df.select(*[c.alias(n) for n, c in offset_keys("h", 2).items()]).first()
+    assert keys.h_1 == dt.datetime(2024, 3, 10, 0, 0) and keys.h_2 == dt.datetime(2024, 3, 9, 23, 0)
+    back = df.select(log_transform(log_transform("x"), inverse=True).alias("y")).first().y
+    assert back == pytest.approx(9.0)
+    staged = apply_stages(df, [lambda d: d.withColumn("y", F.col("x") * 2),
+                               StandardScaler({"y": (18.0, 1.0)})])
+    assert staged.first().y == pytest.approx(0.0)
