@@ -79,15 +79,21 @@ def box_plot_stats(long: DataFrame, keys: Sequence[str], value: str = "value") -
     """Five-number summary plus 1.5-IQR whiskers and the number of outliers per key.
 
     A value lies outside the whiskers exactly when it lies outside the fences
-    ``q1 - 1.5 iqr`` and ``q3 + 1.5 iqr``, so one pass after the quartiles suffices.
+    ``q1 - 1.5 iqr`` and ``q3 + 1.5 iqr``, so one pass after the quartiles
+    suffices.  The quartile table (one row per key) is checkpointed, so its
+    size check and both joins read stored rows.
     """
-    from cabcast.operators.prepare import bounded_broadcast
-    stats = five_number_summary(long, keys, value)
+    from cabcast.operators.prepare import BROADCAST_ROW_LIMIT
+    from cabcast.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(long.sparkSession)
+    stats = five_number_summary(long, keys, value).checkpoint()
     iqr = F.col("q3") - F.col("q1")
     fences = stats.select(*keys, (F.col("q1") - 1.5 * iqr).alias("_lo"),
                           (F.col("q3") + 1.5 * iqr).alias("_hi"))
+    if stats.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+        fences = F.broadcast(fences)
     v = F.col(value)
-    whiskers = long.join(bounded_broadcast(fences), list(keys)).groupBy(*keys).agg(
+    whiskers = long.join(fences, list(keys)).groupBy(*keys).agg(
         F.min(F.when(v >= F.col("_lo"), v)).cast("double").alias("low_whisker"),
         F.max(F.when(v <= F.col("_hi"), v)).cast("double").alias("high_whisker"),
         F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("n_outliers"))

@@ -191,12 +191,12 @@ class MinMaxScaler:
         return F.when(F.col("hi") == F.col("lo"), F.lit(1.0)).otherwise(F.col("hi") - F.col("lo"))
 
     def transform(self, df: DataFrame, output: str) -> DataFrame:
-        out = df.join(bounded_broadcast(self.bounds), self.keys, "left")
+        out = df.join(bounded_broadcast(self.bounds, materialize=True), self.keys, "left")
         return out.withColumn(output, (F.col(self.column).cast("double") - F.col("lo")) / self._span()) \
             .drop("lo", "hi")
 
     def inverse(self, df: DataFrame, scaled: str, output: str) -> DataFrame:
-        out = df.join(bounded_broadcast(self.bounds), self.keys, "left")
+        out = df.join(bounded_broadcast(self.bounds, materialize=True), self.keys, "left")
         return out.withColumn(output, F.col(scaled) * self._span() + F.col("lo")).drop("lo", "hi")
 
     def save(self, path: str) -> None:

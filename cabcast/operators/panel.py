@@ -57,7 +57,7 @@ def next_period_target(panel: DataFrame, keys: Sequence[str], index: str, value:
 def drop_last_bucket(panel: DataFrame, group: Sequence[str], index: str) -> DataFrame:
     """Drop rows at each group's latest bucket."""
     last = panel.groupBy(*group).agg(F.max(index).alias("_last"))
-    return (panel.join(bounded_broadcast(last), list(group), "left")
+    return (panel.join(bounded_broadcast(last, materialize=True), list(group), "left")
             .where(F.col(index) < F.col("_last")).drop("_last"))
 
 
@@ -74,7 +74,7 @@ def next_row_target(panel: DataFrame, group: str, index: str, key: str, value: s
     nxt = Window.partitionBy(group).orderBy(index)
     handover = buckets.select(group, index, F.lead("_first").over(nxt).alias("_next_first"))
     out = (panel.withColumn("_lead", F.lead(value).over(in_bucket))
-           .join(bounded_broadcast(handover), [group, index], "left")
+           .join(bounded_broadcast(handover, materialize=True), [group, index], "left")
            .withColumn(target, F.coalesce(F.col("_lead"), F.col("_next_first")).cast("long")))
     return out.where(F.col(target).isNotNull()).drop("_lead", "_next_first")
 

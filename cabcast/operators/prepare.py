@@ -27,8 +27,18 @@ def ntz(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows."""
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      materialize: bool = False) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    Proving the bound takes a count.  With ``materialize`` (for small tables
+    derived from large inputs) the table is checkpointed first, so the count
+    and the join read the stored rows instead of deriving them twice.
+    """
+    if materialize:
+        from cabcast.session import ensure_checkpoint_dir
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint()
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

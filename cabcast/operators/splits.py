@@ -74,7 +74,7 @@ def split_stratified(df: DataFrame, label: str, test_fraction: float = 0.2, seed
     is_test = (F.col("cut_bucket").isNotNull()
                & ((bucket < F.col("cut_bucket"))
                   | ((bucket == F.col("cut_bucket")) & (F.col("_row_hash") <= F.col("cut_value")))))
-    out = hashed.join(bounded_broadcast(cuts), label, "left")
+    out = hashed.join(bounded_broadcast(cuts, materialize=True), label, "left")
     return (out.withColumn(split_col, F.when(is_test, "test").otherwise("train"))
             .select(*df.columns, split_col))
 
