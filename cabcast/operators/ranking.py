@@ -49,13 +49,18 @@ def contiguous_row_index(df: DataFrame, order: Sequence[str], index_col: str = "
     return ordered.mapInPandas(number, schema)
 
 
-def hash_bucket(h: str, bits: int = 12):
+# Leading hash bits used to bucket values: 65,536 buckets keep the final exact
+# ranking step to about 1/65,536 of a group.
+BUCKET_BITS = 16
+
+
+def hash_bucket(h: str, bits: int = BUCKET_BITS):
     """Top ``bits`` bits of a 64-bit hash, unsigned: buckets in unsigned hash order."""
     return F.shiftrightunsigned(F.col(h), 64 - bits).cast("int")
 
 
 def kth_smallest_per_group(df: DataFrame, group: str, value: str, k: DataFrame,
-                           bits: int = 12) -> DataFrame:
+                           bits: int = BUCKET_BITS) -> DataFrame:
     """Exact k-th smallest distinct 64-bit hash ``value`` per group (unsigned order).
 
     ``k`` holds ``(group, k)`` with 1-based ``k``; groups with ``k = 0`` get no
