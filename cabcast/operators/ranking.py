@@ -25,12 +25,14 @@ def contiguous_row_index(df: DataFrame, order: Sequence[str], index_col: str = "
 
     The table is range-partitioned and sorted within partitions, checkpointed
     (so partitions stay fixed), then each partition numbers its rows from the
-    count of all rows in earlier partitions.
+    count of all rows in earlier partitions.  Without ``num_partitions`` the
+    partition count is left to adaptive execution, which sizes it to the data.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
+    ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions
+              else df.repartitionByRange(*order))
+    ordered = ranged.sortWithinPartitions(*order).checkpoint()
     counts = dict(ordered.groupBy(F.spark_partition_id().alias("pid")).count()
                   .rdd.map(lambda r: (r["pid"], r["count"])).collect())
     offsets, total = {}, 0
