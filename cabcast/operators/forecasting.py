@@ -113,7 +113,12 @@ def order_grid_bic(arrays: DataFrame, keys: Sequence[str], ps: Sequence[int], qs
                 outs.append(out)
             yield pd.concat(outs)
 
-    return (cand.repartition(_partitions(cand), *keys, "p", "q").mapInPandas(fit, schema)
+    # Co-locate each order's rows so the kernel fits them in large batches; split each
+    # order over a few series buckets when there are more cores than orders.
+    n_orders = len(ps) * len(qs)
+    buckets = max(1, -(-_partitions(cand) // n_orders))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    return (cand.repartition(_partitions(cand), "p", "q", bucket).mapInPandas(fit, schema)
             .withColumn("bic", F.when(~F.isnan("bic"), F.col("bic"))))
 
 
