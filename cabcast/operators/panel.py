@@ -130,3 +130,32 @@ def unpivot_long(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
                  variable: str, value: str) -> DataFrame:
     """One row per (row, column) cell, NULL cells included."""
     return df.unpivot(list(ids), list(columns), variable, value)
+
+
+def offset_join(panel: DataFrame, keys: Sequence[str], index: str, values: Sequence[str],
+                offsets: Sequence[int] = (1, 2, 3), direction: str = "past",
+                fill: float = -1.0, name: str = "{col}_l{i}") -> DataFrame:
+    """The same columns as :func:`lag_features`, built by one left self-join per offset.
+
+    Each offset joins the panel to itself on the keys and the shifted bucket.
+    :func:`lag_features` gives identical results with a single shuffle and is
+    preferred; this form suits callers that must join against another table's
+    buckets.
+    """
+    sign = -1 if direction == "past" else 1
+    out = panel
+    for i in offsets:
+        side = panel.select(*keys, (F.col(index) - F.lit(sign * i)).alias(index),
+                            *[F.col(c).cast("double").alias(name.format(col=c, i=i)) for c in values])
+        out = out.join(side, [*keys, index], "left")
+    fills = {name.format(col=c, i=i): F.coalesce(F.col(name.format(col=c, i=i)), F.lit(float(fill)))
+             for i in offsets for c in values}
+    return out.withColumns(fills)
+
+
+def restore_splits(split_keys: DataFrame, features: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each split its own rows back after features were computed over all splits.
+
+    ``split_keys`` holds the keys (and split label) of the rows to keep.
+    """
+    return split_keys.join(features, list(keys), "left")

@@ -184,3 +184,15 @@ def test_csv_ingest_round_trip_and_small_helpers(spark, tmp_path):
     staged = apply_stages(df, [lambda d: d.withColumn("y", F.col("x") * 2),
                                StandardScaler({"y": (18.0, 1.0)})])
     assert staged.first().y == pytest.approx(0.0)
+
+
+def test_offset_join_equals_range_frame_lags(spark):
+    from cabcast.operators.panel import offset_join, restore_splits
+    p = _panel(spark)
+    by_window = lag_features(p, ["zone"], "h", ["n"], (1, 2), "past")
+    by_join = offset_join(p, ["zone"], "h", ["n"], (1, 2), "past")
+    cols = ["h", "zone", "n_l1", "n_l2"]
+    assert sorted(map(tuple, by_window.select(cols).collect())) == \
+        sorted(map(tuple, by_join.select(cols).collect()))
+    kept = restore_splits(p.where(F.col("h") < 2).select("h", "zone"), by_window, ["h", "zone"])
+    assert kept.count() == 3
