@@ -27,7 +27,7 @@ from cabcast.operators.prepare import concat_tables, enrich_trips as enrich, wea
 from cabcast.operators.splits import split_by_time
 from cabcast.session import ensure_checkpoint_dir, job_dir
 from cabcast.sources.stages import StageStore, input_signature, write_stage
-from cabcast.sources.tables import TRIPS_SCHEMA, read_table
+from cabcast.sources.tables import read_table
 
 PICKUP = "tpep_pickup_datetime"
 ZONE = "PULocationID"
@@ -287,7 +287,7 @@ def demand_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "SPLIT_BOUNDS", "ENCODER_EXCLUDE", "PANEL_MEASURES", "LAG_VALUES", "TRIPS_SCHEMA",
+    "SPLIT_BOUNDS", "ENCODER_EXCLUDE", "PANEL_MEASURES", "LAG_VALUES",
     "ingest_weather", "enrich_trips", "concat_trip_batches", "split_trips_by_time",
     "trip_calendar_features", "fit_category_encoders", "encode_trips", "ordinal_encode_trips",
     "hourly_zone_panel", "scale_panel_features", "lag_feature_table", "lag_features_future",

@@ -153,7 +153,6 @@ def cross_validate(frame: DataFrame, folds: int = N_FOLDS) -> DataFrame:
     first ``n mod folds`` one row longer.  One pass builds a Gram matrix per
     fold; each fold's training Gram matrix is the total minus its own.
     """
-    spark = frame.sparkSession
     order = ["id", *[c for c in frame.columns if c != "id"]]
     indexed = contiguous_row_index(frame, order, "row_index")
     n = indexed.count()
@@ -175,7 +174,6 @@ def cross_validate(frame: DataFrame, folds: int = N_FOLDS) -> DataFrame:
     g = scored.groupBy("fold").agg(F.count(F.lit(1)).alias("n_test"), F.sum(e * e).alias("sse"),
                                    F.sum(y).alias("sy"), F.sum(y * y).alias("syy"))
     tss = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n_test")
-    del spark
     return g.select("fold", "n_test", (1 - F.col("sse") / tss).alias("r2"))
 
 
