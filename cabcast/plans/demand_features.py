@@ -25,8 +25,8 @@ from cabcast.operators.panel import (
 )
 from cabcast.operators.prepare import concat_tables, enrich_trips as enrich, weather_stage
 from cabcast.operators.splits import split_by_time
-from cabcast.session import ensure_checkpoint_dir, job_dir
-from cabcast.sources.stages import StageStore, input_signature, write_stage
+from cabcast.session import artefact_dir, ensure_checkpoint_dir, job_dir
+from cabcast.sources.stages import StageStore, input_signature, path_exists, write_stage
 from cabcast.sources.tables import read_table
 
 PICKUP = "tpep_pickup_datetime"
@@ -168,13 +168,15 @@ def fit_category_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ordinal and one-hot vocabularies on the training trips and save them."""
     featured = _featured_splits(spark, data_dir)
     encoders = fit_encoders(featured.where(F.col("split") == "train"))
-    encoders.save(spark, job_dir(spark, "fit_category_encoders", "encoders"))
+    encoders.save(spark, artefact_dir(spark, "fit_category_encoders", data_dir, "encoders"))
     return encoders.table(spark)
 
 
 def _saved_encoders(spark: SparkSession, data_dir: str, featured: DataFrame) -> CategoryEncoders:
-    path = job_dir(spark, "fit_category_encoders", "encoders")
-    fit_encoders(featured.where(F.col("split") == "train")).save(spark, path)
+    """The encoders saved for this input, fitting and saving them first if absent."""
+    path = artefact_dir(spark, "fit_category_encoders", data_dir, "encoders")
+    if not path_exists(spark, path + "/selection/_SUCCESS"):
+        fit_encoders(featured.where(F.col("split") == "train")).save(spark, path)
     return CategoryEncoders.load(spark, path)
 
 

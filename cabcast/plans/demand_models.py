@@ -20,7 +20,7 @@ from cabcast.plans.demand_features import (
     LAG_OFFSETS, LAG_VALUES, PANEL_KEYS, PANEL_MEASURES, TARGET, _panel_all_hours, build_lags,
 )
 from cabcast.plans.forecast_scoring import scored_rows
-from cabcast.session import ensure_checkpoint_dir, job_dir
+from cabcast.session import artefact_dir, ensure_checkpoint_dir, job_dir
 from cabcast.sources.stages import path_exists, write_stage
 from cabcast.sources.tables import read_table
 
@@ -56,7 +56,7 @@ def _reports(spark: SparkSession, job: str, scored: DataFrame) -> None:
 def _train(spark: SparkSession, data_dir: str, job: str, pipeline) -> DataFrame:
     table = lag_table(spark, data_dir)
     model = pipeline.fit(table.where(F.col("split") == "train"))
-    save_model(model, job_dir(spark, job, "model"))
+    save_model(model, artefact_dir(spark, job, data_dir, "model"))
     scored = write_stage(_score(model, table), job_dir(spark, job, "predictions"))
     _reports(spark, job, scored)
     return scored
@@ -78,7 +78,7 @@ SAVED_MODELS = {"tree": "train_tree_demand", "boosting": "train_boosted_demand"}
 
 
 def _saved_model(spark: SparkSession, data_dir: str, job: str) -> PipelineModel:
-    path = job_dir(spark, job, "model")
+    path = artefact_dir(spark, job, data_dir, "model")
     if not path_exists(spark, path + "/metadata"):
         {"train_tree_demand": train_tree_demand,
          "train_boosted_demand": train_boosted_demand}[job](spark, data_dir)
