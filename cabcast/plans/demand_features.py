@@ -152,9 +152,28 @@ def split_trips_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips with weekday, hour, period of day, day key and hour key."""
+    """Trips with weekday, hour, period of day, day key and hour key.
+
+    The stage table is written per split; trips outside the split periods (late,
+    broken-clock or missing times) go to an ``outside`` partition, so every trip
+    is kept.
+    """
     trips = _read(spark, data_dir, "trips")
-    return write_stage(build_featured(trips), job_dir(spark, "trip_calendar_features", "featured"))
+    labelled = _label_split(build_featured(trips))
+    out = write_stage(labelled, job_dir(spark, "trip_calendar_features", "featured"),
+                      partition_by=["split"])
+    return out.drop("split")
+
+
+def _label_split(df: DataFrame) -> DataFrame:
+    """The split label of each row's pickup time, ``outside`` when it belongs to none."""
+    from cabcast.operators.prepare import ntz
+    t = F.col(PICKUP)
+    train, valid, test = SPLIT_BOUNDS
+    label = (F.when(t.isNull() | (t < ntz(train)), F.lit("outside"))
+             .when(t < ntz(valid), F.lit("train")).when(t < ntz(test), F.lit("valid"))
+             .otherwise(F.lit("test")))
+    return df.select(label.alias("split"), *df.columns)
 
 
 def _featured_splits(spark: SparkSession, data_dir: str) -> DataFrame:

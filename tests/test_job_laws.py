@@ -104,3 +104,18 @@ def test_random_split_share_is_within_bound(spark, sf001):
 @pytest.mark.parametrize("job", ["forecast_intervals", "arma_root_check", "sarima_fit_daily"])
 def test_daily_model_jobs_return_rows(spark, sf001, job):
     assert getattr(time_series_models, job)(spark, sf001).count() > 0
+
+
+def test_saved_demand_tree_reloads_to_the_same_predictions(spark, sf001):
+    from cabcast.operators.models import load_model
+    from cabcast.plans import demand_models
+    from cabcast.session import artefact_dir
+    scored = demand_models.train_tree_demand(spark, sf001)
+    model = load_model(artefact_dir(spark, "train_tree_demand", sf001, "model"))
+    table = demand_models.lag_table(spark, sf001)
+    again = model.transform(table).select(*demand_models.PANEL_KEYS, F.col("prediction").alias("p2"))
+    joined = scored.join(again, demand_models.PANEL_KEYS)
+    assert joined.count() == scored.count()
+    assert joined.where(F.abs(F.col("prediction") - F.col("p2")) > 1e-9).count() == 0
+    train = scored.where(F.col("split") == "train").agg(F.min("qty_travels"), F.max("qty_travels")).first()
+    assert scored.where((F.col("prediction") < train[0]) | (F.col("prediction") > train[1])).count() == 0
