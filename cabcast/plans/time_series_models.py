@@ -60,12 +60,8 @@ def arima_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_backtest(_hourly(spark, data_dir), ARIMA_ORDER)
 
 
-def arima_backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Error of the rolling ARIMA(3,1,3) backtest per zone over the validation week.
-
-    Failed fits score as 0, as stored forecast runs do, and are counted.
-    """
-    bt = rolling_backtest(_hourly(spark, data_dir), ARIMA_ORDER)
+def backtest_scores(bt: DataFrame) -> DataFrame:
+    """Per-zone error of a rolling backtest; failed fits score as 0 and are counted."""
     pred = F.coalesce(F.col("prediction"), F.lit(0.0))
     err = pred - F.col("actual")
     return bt.groupBy(ZONE).agg(
@@ -74,6 +70,18 @@ def arima_backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("actual").alias("actual_mean"))
 
 
+def arima_backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the rolling ARIMA(3,1,3) backtest per zone over the validation week,
+    scored like stored forecast runs (failed fits count as 0)."""
+    return backtest_scores(rolling_backtest(_hourly(spark, data_dir), ARIMA_ORDER))
+
+
+def sarima_backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the rolling seasonal ARIMA (3,1,3)(3,1,3,5) backtest per zone over the
+    validation week, scored like stored forecast runs (failed fits count as 0)."""
+    return backtest_scores(rolling_backtest(_hourly(spark, data_dir), SARIMA_ORDER))
+
+
 def sarima_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal ARIMA (3,1,3)(3,1,3,5) refitted on the previous 24 hourly counts."""
     return rolling_backtest(_hourly(spark, data_dir), SARIMA_ORDER)
