@@ -119,3 +119,10 @@ def test_saved_demand_tree_reloads_to_the_same_predictions(spark, sf001):
     assert joined.where(F.abs(F.col("prediction") - F.col("p2")) > 1e-9).count() == 0
     train = scored.where(F.col("split") == "train").agg(F.min("qty_travels"), F.max("qty_travels")).first()
     assert scored.where((F.col("prediction") < train[0]) | (F.col("prediction") > train[1])).count() == 0
+
+
+@pytest.mark.parametrize("job", ["arima_backtest_scores", "sarima_backtest_scores"])
+def test_backtest_scores_cover_the_week(spark, sf0001, job):
+    rows = getattr(time_series_models, job)(spark, sf0001).collect()
+    assert rows and all(r.n_hours == 168 for r in rows)
+    assert all(0 <= r.mae <= r.rmse + 1e-12 for r in rows)
