@@ -23,7 +23,7 @@ from cabcast.operators.encoders import CategoryEncoders, StandardScaler
 from cabcast.operators.panel import (
     aggregate_panel, drop_last_bucket, lag_features, next_period_target, next_row_target,
 )
-from cabcast.operators.prepare import concat_tables, enrich_trips as enrich, weather_stage
+from cabcast.operators.prepare import concat_tables, enrich_trips as enrich, ntz, weather_stage
 from cabcast.operators.splits import split_by_time
 from cabcast.session import artefact_dir, ensure_checkpoint_dir, job_dir
 from cabcast.sources.stages import StageStore, input_signature, path_exists, write_stage
@@ -167,7 +167,6 @@ def trip_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _label_split(df: DataFrame) -> DataFrame:
     """The split label of each row's pickup time, ``outside`` when it belongs to none."""
-    from cabcast.operators.prepare import ntz
     t = F.col(PICKUP)
     train, valid, test = SPLIT_BOUNDS
     label = (F.when(t.isNull() | (t < ntz(train)), F.lit("outside"))
