@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cabcast.llm import quality, toxicity
 from cabcast.llm.jaccard_join import similar_groups
+from cabcast.llm.labelled import fold, training_sample
+from cabcast.llm.storage import stored
+
+#: A document counts as toxic, or as good, from this score on.
+POSITIVE = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +21,25 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return similar_groups(_table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels is held out from learning."""
+    docs = _table(spark, data_dir, "documents")
+    restorer = toxicity.Restorer(toxicity.letter_counts(docs))
+    sample = stored(training_sample(docs, _table(spark, data_dir, "labels"), "toxic", folds=4, held_out=2), "sample")
+    lexicon = toxicity.learn_lexicon(sample, restorer)
+    weights = toxicity.calibrate(sample, restorer, lexicon)
+    return _judged(toxicity.toxicity_scores(docs, restorer, lexicon, weights), folds=4, held_out=2)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels is held out from learning."""
+    docs = _table(spark, data_dir, "documents")
+    model = quality.train_quality_model(docs, _table(spark, data_dir, "labels"))
+    return _judged(quality.quality_scores(docs, model), folds=5, held_out=0)
+
+
+def _judged(scores: DataFrame, folds: int, held_out: int) -> DataFrame:
+    return scores.select("doc_id", (fold("doc_id", folds) == held_out).alias("held_out"), "score",
+                         (F.col("score") >= POSITIVE).cast("int").alias("predicted"))
