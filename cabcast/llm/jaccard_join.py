@@ -137,7 +137,8 @@ def _folded(parities: list[bytes]) -> np.ndarray:
 
 
 def _candidates(members: DataFrame, percent: int, spanning: bool) -> DataFrame:
-    """Pairs of a region's documents that the parity bound can't rule out.
+    """Pairs of a region's documents (``region``, ``a``, ``b``) that the parity bound can't
+    rule out.
 
     ``spanning``: of these only enough to connect whatever they connect, nearest first; else
     all that join two different values of ``component``.
@@ -184,10 +185,11 @@ def _candidates(members: DataFrame, percent: int, spanning: bool) -> DataFrame:
             a, b = compare(ids[order], sizes[order], rows["component"].to_numpy()[order], bits[order], first)
             if len(a):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+                    [pa.array(np.full(len(a), rows["region"][0].as_py())), pa.array(np.minimum(a, b)),
+                     pa.array(np.maximum(a, b))], names=["region", "a", "b"])
 
     return (members.repartition("region", "band", "x", "y").sortWithinPartitions("region", "band", "x", "y")
-            .mapInArrow(pairs, "a long, b long").distinct())
+            .mapInArrow(pairs, "region long, a long, b long"))
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -230,7 +232,7 @@ def _chunked(members: DataFrame, percent: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    pairs = stored(pairs, "candidates")
+    pairs = stored(pairs.select("a", "b").distinct(), "candidates")
     wanted = small(stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "wanted"))
     needed = stored(sets.join(wanted, "doc_id", "left_semi").select("doc_id", "hashes"), "needed_sets")
 
@@ -278,14 +280,23 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
                .join(_sketches(full), "doc_id"))
     members = stored(members, "region_members")
 
-    tree = _candidates(_chunked(members.withColumn("component", F.lit(0).cast("long")), percent), percent, True)
+    alone = members.withColumn("component", F.lit(0).cast("long"))
+    tree = stored(_candidates(_chunked(alone, percent), percent, True), "region_trees")
     links = stored(_confirmed(tree, full, percent), "links")
-    joined = connected_components(links)
-    grouped = (members.join(joined, members.doc_id == joined.node, "left")
-               .select("region", "doc_id", "n", "parity", F.coalesce("component", "doc_id").alias("component")))
-    rest = _candidates(_chunked(grouped, percent), percent, False).join(tree, ["a", "b"], "left_anti")
-    more = stored(_confirmed(rest, full, percent), "links")
-    groups = connected_components(links.union(more))
+    groups = connected_components(links)
+
+    # A region whose tree is connected by now has no link left to find.
+    ends = tree
+    for end in ("a", "b"):
+        found = groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
+        ends = ends.join(found, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+    unsettled = stored(ends.where("group_a <> group_b").select("region").distinct(), "unsettled_regions")
+    if not unsettled.isEmpty():
+        open_members = (members.join(small(unsettled), "region", "left_semi")
+                        .join(groups, F.col("doc_id") == F.col("node"), "left")
+                        .select("region", "doc_id", "n", "parity", F.coalesce("component", "doc_id").alias("component")))
+        rest = _candidates(_chunked(open_members, percent), percent, False).join(tree, ["a", "b"], "left_anti")
+        groups = connected_components(links.union(_confirmed(rest, full, percent)))
 
     return (sets.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
             .join(groups, F.col("class_id") == F.col("node"), "left")

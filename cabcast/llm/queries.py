@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.llm import quality, toxicity
+from cabcast.llm.fuzzy_hash import edited_fingerprints
+from cabcast.llm.html_text import main_text
 from cabcast.llm.jaccard_join import similar_groups
 from cabcast.llm.labelled import fold, training_sample
 from cabcast.llm.storage import stored
+from cabcast.llm.warc import archived_pages
 
 #: A document counts as toxic, or as good, from this score on.
 POSITIVE = 0.3
@@ -40,6 +43,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _judged(quality.quality_scores(docs, model), folds=5, held_out=0)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it."""
+    return edited_fingerprints(_table(spark, data_dir, "documents"))
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_text(_table(spark, data_dir, "pages"))
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a web archive of all pages holds, read back from it."""
+    return archived_pages(_table(spark, data_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def _judged(scores: DataFrame, folds: int, held_out: int) -> DataFrame:
     return scores.select("doc_id", (fold("doc_id", folds) == held_out).alias("held_out"), "score",
                          (F.col("score") >= POSITIVE).cast("int").alias("predicted"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cabcast.session import job_dir
 
 #: A table is broadcast only when it was counted and has at most this many short rows.
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 2_000_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

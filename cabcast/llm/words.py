@@ -31,6 +31,7 @@ def _byte_values() -> np.ndarray:
 
 
 _BYTE = _byte_values()
+_PLAIN_BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
@@ -45,6 +46,16 @@ def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+def byte_hash_sums(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums from which the hash of any piece follows: ``(sums[end] - sums[start]) *
+    inverse[start]``, the same wherever the piece stands.  Letter case matters."""
+    raw = np.frombuffer(data, np.uint8)
+    power, inverse = _powers_up_to(len(raw))
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_PLAIN_BYTE[raw] * power[:len(raw)], out=sums[1:])
+    return sums, inverse
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """One 64-bit hash per word of ``text``, in order; none for a null or blank text."""
     raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
