@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.llm import quality, toxicity
+from cabcast.llm.decontaminate import find_leaks
 from cabcast.llm.fuzzy_hash import edited_fingerprints
 from cabcast.llm.html_text import main_text
 from cabcast.llm.jaccard_join import similar_groups
 from cabcast.llm.labelled import fold, training_sample
+from cabcast.llm.mixture import mix_sources
 from cabcast.llm.storage import stored
 from cabcast.llm.warc import archived_pages
 
@@ -26,21 +28,51 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(_table(spark, data_dir, "documents"), width=4, percent=85)
 
 
-def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document; a quarter of the labels is held out from learning."""
-    docs = _table(spark, data_dir, "documents")
+def toxicity_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Toxicity scores of ``docs``, learnt from their labels but for a held-out quarter."""
     restorer = toxicity.Restorer(toxicity.letter_counts(docs))
-    sample = stored(training_sample(docs, _table(spark, data_dir, "labels"), "toxic", folds=4, held_out=2), "sample")
+    sample = stored(training_sample(docs, labels, "toxic", folds=4, held_out=2), "sample")
     lexicon = toxicity.learn_lexicon(sample, restorer)
-    weights = toxicity.calibrate(sample, restorer, lexicon)
-    return _judged(toxicity.toxicity_scores(docs, restorer, lexicon, weights), folds=4, held_out=2)
+    return toxicity.toxicity_scores(docs, restorer, lexicon, toxicity.calibrate(sample, restorer, lexicon))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document."""
+    return _judged(toxicity_of(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")),
+                   folds=4, held_out=2)
+
+
+def quality_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Quality scores of ``docs``, learnt from their labels but for a held-out fifth."""
+    return quality.quality_scores(docs, quality.train_quality_model(docs, labels))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality of every document; a fifth of the labels is held out from learning."""
-    docs = _table(spark, data_dir, "documents")
-    model = quality.train_quality_model(docs, _table(spark, data_dir, "labels"))
-    return _judged(quality.quality_scores(docs, model), folds=5, held_out=0)
+    """Quality of every document."""
+    return _judged(quality_of(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")),
+                   folds=5, held_out=0)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+#: Texts from this length on are long forms, which weigh twice as much in the mixture, as does
+#: English among the languages of each form.
+LONG_FORM = 5000
+MIXTURE_WEIGHTS = {("long",): 2.0, ("long", "en"): 2.0, ("short", "en"): 2.0}
+
+
+def mixture_of(docs: DataFrame) -> DataFrame:
+    """Half of the corpus by words, balanced over forms, their languages and their sources."""
+    form = F.when(F.char_length("text") >= LONG_FORM, "long").otherwise("short")
+    return mix_sources(docs, {"form": form, "language": F.col("lang"), "source": F.col("source")}, MIXTURE_WEIGHTS)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents the mixture reads, and how often."""
+    return mixture_of(_table(spark, data_dir, "documents")).select("doc_id", "lang", "source", "copies")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
