@@ -22,6 +22,7 @@ their own, so that no region has to fit in memory.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,24 +54,26 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 def document_sets(docs: DataFrame, width: int, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and the packed set."""
+    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets), the packed set and its
+    parities."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, packed = [], [], []
+            sizes, keys, packed, parities = [], [], [], []
             for text in batch.column(1):
                 hashes = np.unique(shingle_set(text.as_py(), width) >> np.uint64(16))
                 data = _packed(hashes)
                 sizes.append(len(hashes))
                 keys.append(int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True))
                 packed.append(data)
+                parities.append(_parity(hashes))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.array(packed, pa.binary())],
-                names=["doc_id", "n_shingles", "set_key", "hashes"])
+                 pa.array(packed, pa.binary()), pa.array(parities, pa.binary())],
+                names=["doc_id", "n_shingles", "set_key", "hashes", "parity"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        build, "doc_id long, n_shingles long, set_key long, hashes binary")
+        build, "doc_id long, n_shingles long, set_key long, hashes binary, parity binary")
 
 
 def _window(n: int, percent: int) -> int:
@@ -109,26 +112,14 @@ def _frequent_pivots(sets: DataFrame, percent: int) -> np.ndarray:
     return np.sort(top["pivot"].to_numpy().astype(np.uint64))
 
 
-def _parity(data: bytes) -> bytes:
+def _parity(hashes: np.ndarray) -> bytes:
     """Bit i tells whether an odd number of the set's hashes falls in bucket i; there are
     about twice as many buckets as hashes."""
-    hashes = _unpacked(data)
     bits = max(64, 1 << int(2 * len(hashes) - 1).bit_length())
     odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def _sketches(sets: DataFrame) -> DataFrame:
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([_parity(x.as_py()) for x in batch.column(2)], pa.binary())],
-                names=["doc_id", "n", "parity"])
-
-    return sets.select("doc_id", F.col("n_shingles").alias("n"), "hashes").mapInArrow(
-        build, "doc_id long, n long, parity binary")
-
-
 def _folded(parities: list[bytes]) -> np.ndarray:
     """Parities as rows of one matrix, the longer ones folded to the shortest; folding by
     exclusive or keeps them parities."""
@@ -212,20 +203,20 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _chunked(members: DataFrame, percent: int) -> DataFrame:
-    """Give each row of ``members`` (region, doc_id, n, parity, component) the size bands and
-    chunk pairs that it takes part in."""
-    band = F.floor(F.log2("n")).cast("long")
-    bands = F.when(F.col("n") * 100 >= percent * F.pow(F.lit(2), band + 1), F.array(band, band + 1)).otherwise(F.array(band))
-    banded = members.withColumn("band", F.explode(bands))
-    sizes = banded.groupBy("region", "band").agg(F.ceil(F.count("*") / CHUNK).alias("chunks")).where("chunks > 1")
+def _chunked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Give each row of ``members`` (region, doc_id, n, component) the size classes and chunk
+    pairs that it takes part in, and its parities.  Documents without company are left out."""
+    # Sizes of partners differ by a factor of 100 / percent at most: by one class, then.
+    band = F.floor(F.log("n") / (1.0001 * max(math.log(100 / percent), 0.01))).cast("long")
+    banded = members.withColumn("band", F.explode(F.array(band, band + 1)))
+    sizes = banded.groupBy("region", "band").count().where("count > 1").select(
+        "region", "band", F.ceil(F.col("count") / CHUNK).alias("chunks"))
     chunk = F.pmod(F.xxhash64("doc_id"), F.col("chunks"))
     meets = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda other: F.struct(
         F.least(other, F.col("chunk")).alias("x"), F.greatest(other, F.col("chunk")).alias("y"),
         F.when(other < F.col("chunk"), 1).otherwise(0).alias("side")))
-    return (banded.join(small(stored(sizes, "region_sizes")), ["region", "band"], "left")
-            .withColumn("chunks", F.coalesce("chunks", F.lit(1))).withColumn("chunk", chunk)
-            .withColumn("meet", F.explode(meets))
+    return (banded.join(small(stored(sizes, "region_sizes")), ["region", "band"]).withColumn("chunk", chunk)
+            .withColumn("meet", F.explode(meets)).join(sets.select("doc_id", "parity"), "doc_id")
             .select("region", "band", "doc_id", "n", "parity", "component", "meet.*",
                     (F.col("meet.x") != F.col("meet.y")).alias("cross")))
 
@@ -265,7 +256,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     """
     sets = stored(document_sets(docs, width, id_col, text_col), "shingle_sets")
     full = sets.where("n_shingles > 0 and doc_id is not null")
-    classes = stored(full.groupBy("set_key").agg(F.min("doc_id").alias("class_id")), "set_classes")
+    classes = stored(full.groupBy("set_key").agg(F.min("doc_id").alias("class_id"), F.min("n_shingles").alias("n")),
+                     "set_classes")
 
     regions = _regions(full, percent, _frequent_pivots(full, percent))
     # Regions with the same members hold the same pairs: one of them is enough.
@@ -276,12 +268,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
              .where("rows > 1").groupBy("rows", "high", "low").agg(F.min("pivot").alias("pivot")))
     kept = small(stored(alike.select("pivot"), "regions"))
     members = (regions.join(kept, "pivot").distinct().join(classes, "set_key")
-               .select(F.col("pivot").alias("region"), F.col("class_id").alias("doc_id"))
-               .join(_sketches(full), "doc_id"))
+               .select(F.col("pivot").alias("region"), F.col("class_id").alias("doc_id"), "n"))
     members = stored(members, "region_members")
 
     alone = members.withColumn("component", F.lit(0).cast("long"))
-    tree = stored(_candidates(_chunked(alone, percent), percent, True), "region_trees")
+    tree = stored(_candidates(_chunked(alone, full, percent), percent, True), "region_trees")
     links = stored(_confirmed(tree, full, percent), "links")
     groups = connected_components(links)
 
@@ -294,11 +285,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     if not unsettled.isEmpty():
         open_members = (members.join(small(unsettled), "region", "left_semi")
                         .join(groups, F.col("doc_id") == F.col("node"), "left")
-                        .select("region", "doc_id", "n", "parity", F.coalesce("component", "doc_id").alias("component")))
-        rest = _candidates(_chunked(open_members, percent), percent, False).join(tree, ["a", "b"], "left_anti")
+                        .select("region", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")))
+        rest = _candidates(_chunked(open_members, full, percent), percent, False).join(tree, ["a", "b"], "left_anti")
         groups = connected_components(links.union(_confirmed(rest, full, percent)))
 
-    return (sets.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
+    return (sets.select("doc_id", "n_shingles", "set_key").join(classes.drop("n"), "set_key", "left")
             .join(groups, F.col("class_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.coalesce("component", "class_id", "doc_id"))
