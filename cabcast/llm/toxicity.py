@@ -107,7 +107,10 @@ class Restorer:
         found = set()
         gap = _GAP[raw]
         if len(raw) > 6 and (~gap[:-6] & gap[1:-5] & ~gap[2:-4] & gap[3:-3] & ~gap[4:-2] & gap[5:-1] & ~gap[6:]).any():
-            found |= {self.read(re.sub(r"[ .\-_*]", "", m.group(0))) for m in _SPACED.finditer(text)}
+            for match in _SPACED.finditer(text):
+                letters = re.sub(r"[ .\-_*]", "", match.group(0))
+                # A word of one letter may stand before or after.
+                found |= {self.read(letters), self.read(letters[1:]), self.read(letters[:-1])}
         tripled = len(raw) > 2 and ((raw[2:] == raw[1:-1]) & (raw[1:-1] == raw[:-2]) & (_CODES[raw[2:]] < 26)).any()
         for token in set(text.split()):
             if not token.isalpha():
