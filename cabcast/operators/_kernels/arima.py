@@ -177,8 +177,23 @@ class Fit:
         return -2 * self.loglik() + np.log(np.maximum(self.n_eff, 1)) * (self.params.shape[1] + 1)
 
 
+def stable(lags: np.ndarray) -> np.ndarray:
+    """Whether ``1 - sum(lags_i z^i)`` has all roots outside the unit circle, per row.
+
+    The recursion from lag polynomials to partial autocorrelations ends with values inside
+    (-1, 1) exactly then.
+    """
+    a, inside = lags.copy(), np.ones(len(lags), bool)
+    for k in range(a.shape[1] - 1, -1, -1):
+        last = a[:, k]
+        inside &= np.abs(last) < 1 - 1e-6
+        scale = np.where(inside, 1 - last ** 2, 1.0)[:, None]
+        a = (a[:, :k] + last[:, None] * a[:, :k][:, ::-1]) / scale
+    return inside
+
+
 def fit_css(w: np.ndarray, order: Order, t0=None, lengths: np.ndarray | None = None,
-            max_iter: int = 60, tol: float = 1e-8) -> Fit:
+            max_iter: int = 300, tol: float = 1e-8) -> Fit:
     """Batch conditional-least-squares fit of ``order`` to differenced series ``w`` (N, T).
 
     Series shorter than ``T`` are right-aligned (front-padded) with their true
@@ -228,7 +243,9 @@ def fit_css(w: np.ndarray, order: Order, t0=None, lengths: np.ndarray | None = N
         cand = p_act + step
         e_c = residuals(cand, w[idx], order, t0_abs[idx], start[idx])
         sse_c = np.einsum("ij,ij->i", e_c, e_c)
-        better = np.isfinite(sse_c) & (sse_c < sse[idx])
+        # Steps out of the stationary and invertible region are shortened like any bad step.
+        ar, ma, _ = expand(cand, order)
+        better = np.isfinite(sse_c) & (sse_c < sse[idx]) & stable(ar) & stable(-ma)
         gain = np.where(better, (sse[idx] - sse_c) / np.maximum(sse[idx], 1e-300), 0.0)
         upd = idx[better]
         params[upd], e[upd], sse[upd] = cand[better], e_c[better], sse_c[better]
@@ -245,7 +262,7 @@ def fit_css(w: np.ndarray, order: Order, t0=None, lengths: np.ndarray | None = N
                 cov[i] = sigma2[i] * np.linalg.inv(jtj[i])
             except np.linalg.LinAlgError:
                 pass
-    ok = np.isfinite(sse) & np.all(np.isfinite(params), axis=1)
+    ok = np.isfinite(sse) & np.all(np.isfinite(params), axis=1) & ~active
     return Fit(params, sse, n_eff, own_t0, cov, ok)
 
 

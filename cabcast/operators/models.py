@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,7 +135,7 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
 
 
 def tree_regressor(features: Sequence[str], target: str, max_depth: int, min_rows: int = 1,
-                   seed: int | None = None, max_bins: int = 32) -> Pipeline:
+                   seed: int | None = None, max_bins: int = 512) -> Pipeline:
     est = DecisionTreeRegressor(featuresCol=FEATURES, labelCol=target,
                                 maxDepth=min(max_depth, MLLIB_MAX_DEPTH),
                                 minInstancesPerNode=min_rows, maxBins=max_bins)
@@ -155,21 +155,36 @@ def boosted_regressor(features: Sequence[str], target: str, rounds: int, max_dep
                       learning_rate: float, min_rows: int = 1, subsample: float = 1.0,
                       feature_fraction: str = "all", seed: int = 42,
                       checkpoint_interval: int = 10) -> Pipeline:
+    # MLlib fits each tree to twice the residuals, so half the rate gives the stated steps.
     est = GBTRegressor(featuresCol=FEATURES, labelCol=target, maxIter=rounds, maxDepth=max_depth,
-                       stepSize=learning_rate, minInstancesPerNode=min_rows,
+                       stepSize=learning_rate / 2, minInstancesPerNode=min_rows,
                        subsamplingRate=subsample, featureSubsetStrategy=feature_fraction,
                        seed=seed, lossType="squared", checkpointInterval=checkpoint_interval,
                        cacheNodeIds=True)
     return Pipeline(stages=[assembler(features), est])
 
 
-def kmeans(features: Sequence[str], k: int, seed: int = 42, max_iter: int = 20,
+def kmeans(features: Sequence[str], k: int, seed: int = 42, max_iter: int = 100_000,
            tol: float = 1e-4) -> Pipeline:
     est = KMeans(featuresCol=FEATURES, k=k, seed=seed, maxIter=max_iter, tol=tol,
                  predictionCol="cluster")
     return Pipeline(stages=[assembler(features), est])
 
 
+def first_trees(model: PipelineModel, rounds: int) -> PipelineModel:
+    """A boosted model cut back to its first ``rounds`` trees."""
+    full = model.stages[-1]._java_obj
+    context = SparkSession.active().sparkContext
+    jvm, gateway = context._jvm, context._gateway
+    regression = jvm.org.apache.spark.ml.regression
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(jvm.double, rounds)
+    for i in range(rounds):
+        trees[i], weights[i] = full.trees()[i], full.treeWeights()[i]
+    cut = regression.GBTRegressionModel(full.uid(), trees, weights, full.numFeatures())
+    return PipelineModel([*model.stages[:-1], GBTRegressionModel(cut.setFeaturesCol(FEATURES))])
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 

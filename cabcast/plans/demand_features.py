@@ -25,8 +25,8 @@ from cabcast.operators.panel import (
 )
 from cabcast.operators.prepare import concat_tables, enrich_trips as enrich, ntz, weather_stage
 from cabcast.operators.splits import split_by_time
-from cabcast.session import artefact_dir, ensure_checkpoint_dir, job_dir
-from cabcast.sources.stages import StageStore, input_signature, path_exists, write_stage
+from cabcast.session import ensure_checkpoint_dir, job_dir
+from cabcast.sources.stages import StageStore, artefact_dir, input_signature, path_exists, write_stage
 from cabcast.sources.tables import read_table
 
 PICKUP = "tpep_pickup_datetime"
@@ -268,7 +268,7 @@ def run_demand_features(spark: SparkSession, data_dir: str, root: str | None = N
     weather_raw = _read(spark, data_dir, "weather")
     zones = _read(spark, data_dir, "zones")
     root = root or job_dir(spark, "demand_feature_table")
-    store = StageStore(spark, root, input_signature(trips, weather_raw, zones), resume=resume)
+    store = StageStore(spark, root, input_signature(spark, data_dir, "trips", "weather", "zones"), resume=resume)
     out: dict[str, DataFrame] = {}
     out["weather"] = store.stage("weather", lambda: weather_stage(weather_raw))
     out["enriched"] = store.stage("enriched", lambda: enrich(trips, out["weather"], zones))

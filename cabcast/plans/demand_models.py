@@ -20,8 +20,8 @@ from cabcast.plans.demand_features import (
     LAG_OFFSETS, LAG_VALUES, PANEL_KEYS, PANEL_MEASURES, TARGET, _panel_all_hours, build_lags,
 )
 from cabcast.plans.forecast_scoring import scored_rows
-from cabcast.session import artefact_dir, ensure_checkpoint_dir, job_dir
-from cabcast.sources.stages import path_exists, write_stage
+from cabcast.session import ensure_checkpoint_dir, job_dir
+from cabcast.sources.stages import artefact_dir, path_exists, write_stage
 from cabcast.sources.tables import read_table
 
 ZONE = "PULocationID"

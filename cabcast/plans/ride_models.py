@@ -19,7 +19,7 @@ from cabcast.functions.numeric import haversine_km
 from cabcast.operators.encoders import dummy_encode
 from cabcast.operators.evaluate import accuracy, classification_report, confusion_matrix
 from cabcast.operators.models import (
-    LinearModel, boosted_regressor, gram_matrices, kmeans, leaf_id_column, save_model,
+    LinearModel, boosted_regressor, first_trees, gram_matrices, kmeans, leaf_id_column, save_model,
     split_counts, tree_classifier, tree_nodes, tree_regressor,
 )
 from cabcast.operators.prepare import stack_points, top_bottom_k
@@ -117,9 +117,7 @@ def fit_boosted(frame: DataFrame):
     test = full.stages[0].transform(frame.where(F.col("split") == "test"))
     errors = list(full.stages[-1].evaluateEachIteration(test, "squared"))
     rounds = best_round(errors)
-    model = full if rounds == MAX_ROUNDS else \
-        boosted_regressor(FEATURES, TARGET, rounds, **BOOST_PARAMS).fit(train)
-    return model, rounds
+    return first_trees(full, rounds), rounds
 
 
 def ride_duration_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +304,7 @@ def cluster_ride_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     rides = read_table(spark, data_dir, "rides")
     points = endpoint_points(rides).checkpoint()
-    model = kmeans(POINT, k=100, seed=SEED, max_iter=300, tol=0.0).fit(points)
+    model = kmeans(POINT, k=100, seed=SEED, tol=1e-9).fit(points)
     save_model(model, job_dir(spark, "cluster_ride_endpoints", "model"))
     centres = [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.stages[-1].clusterCenters())]
     write_stage(spark.createDataFrame(centres, "cluster int, longitude double, latitude double"),

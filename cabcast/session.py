@@ -42,12 +42,6 @@ def job_dir(spark: SparkSession, job: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), "cabcast", job, *parts])
 
 
-def artefact_dir(spark: SparkSession, job: str, data_dir: str, *parts: str) -> str:
-    """Folder of a fitted artefact that other jobs load, keyed by the input folder,
-    so a model fitted on one delivery is never applied to another's features."""
-    return job_dir(spark, job, fingerprint(data_dir.rstrip("/")), *parts)
-
-
 def fingerprint(*values: object) -> str:
     """Short stable digest of parameters, used to key resumable outputs."""
     digest = hashlib.sha1(repr(values).encode("utf-8")).hexdigest()

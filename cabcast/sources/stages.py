@@ -14,8 +14,9 @@ import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from cabcast.session import fingerprint
+from cabcast.session import fingerprint, job_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -60,16 +61,37 @@ def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    out = df.sparkSession.read.parquet(path)
+    # The written schema also reads back a table without rows, which may have no files.
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
     if partition_by:
         # Partition columns come back last; restore the written column order.
         out = out.select(*df.columns)
     return out
 
 
-def input_signature(*frames: DataFrame) -> tuple:
-    """File lists of the inputs, so changed inputs invalidate finished stages."""
-    return tuple(tuple(sorted(f.inputFiles())) for f in frames)
+def file_states(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """Size and modification time of every file at or below ``path``; empty if there is none."""
+    fs, hpath = _fs(spark, path)
+    states = {}
+    if fs.exists(hpath):
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            states[str(status.getPath().toString())] = [int(status.getLen()), int(status.getModificationTime())]
+    return states
+
+
+def input_signature(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """Digest of the tables' files (all tables of the folder if none is named) with their sizes
+    and times: it changes when an input is replaced, also in place."""
+    paths = [f"{data_dir.rstrip('/')}/{t}.parquet" for t in tables] or [data_dir.rstrip("/")]
+    return fingerprint(*[sorted(file_states(spark, p).items()) for p in paths])
+
+
+def artefact_dir(spark: SparkSession, job: str, data_dir: str, *parts: str) -> str:
+    """Folder of a fitted artefact that other jobs load, keyed by the input's files, so that a
+    model fitted on one delivery is never applied to another's features."""
+    return job_dir(spark, job, fingerprint(data_dir.rstrip("/"), input_signature(spark, data_dir)), *parts)
 
 
 class StageStore:
@@ -104,20 +126,20 @@ class StageStore:
         stored = self._stored(name)
         return bool(stored) and stored["key"] == self._key(name, params)
 
-    def _columns(self, name: str) -> list[str]:
-        return list(self._stored(name)["columns"])
-
     def stage(self, name: str, build: Callable[[], DataFrame],
               partition_by: Sequence[str] | None = None, params: object = None) -> DataFrame:
         """Return stage ``name``, building and writing it unless already done."""
         start = time.time()
         if self.resume and self.is_done(name, params):
             self.reused.append(name)
-            return self.spark.read.parquet(self.path(name)).select(*self._columns(name))
+            schema = T.StructType.fromJson(self._stored(name)["schema"])
+            return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
+        # Until the new table is complete, nothing may vouch for what lies there.
+        write_text(self.spark, self._marker(name), "")
         df = build()
         out = write_stage(df, self.path(name), partition_by)
         write_text(self.spark, self._marker(name),
-                   json.dumps({"key": self._key(name, params), "columns": df.columns}))
+                   json.dumps({"key": self._key(name, params), "schema": df.schema.jsonValue()}))
         self.completed.append(name)
         self.seconds[name] = round(time.time() - start, 3)
         return out

@@ -15,14 +15,19 @@ written totals per key.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabcast.functions.calendar import hour_bucket
 from cabcast.session import fingerprint, job_dir
-from cabcast.sources.stages import path_exists
-from cabcast.sources.tables import TRIPS_SCHEMA
+from cabcast.sources.stages import file_states, path_exists, read_text, write_text
+from cabcast.sources.tables import TRIPS_SCHEMA, table_path
+
+#: Trip files that one batch of the registered stream counts.
+FILES_PER_BATCH = 1000
 
 PICKUP = "tpep_pickup_datetime"
 ZONE = "PULocationID"
@@ -86,6 +91,18 @@ def run_hourly_demand_stream(spark: SparkSession, source_dir: str, root: str,
 
 
 def streaming_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly trip counts per pickup zone maintained over the trips table as a stream."""
-    root = job_dir(spark, "streaming_hourly_zone_demand", fingerprint(data_dir.rstrip("/")))
-    return run_hourly_demand_stream(spark, data_dir, root, file_glob="trips.parquet")
+    """Hourly trip counts per pickup zone maintained over the trips table as a stream.
+
+    Files added since the last run continue it.  If a file that was counted has changed or is
+    gone, its trips can't be taken back, so the stream starts anew.
+    """
+    base = job_dir(spark, "streaming_hourly_zone_demand", fingerprint(data_dir.rstrip("/")))
+    path = table_path(data_dir, "trips")
+    files = file_states(spark, path)
+    progress = json.loads(read_text(spark, f"{base}/counted_files.json") or '{"start": 0, "files": {}}')
+    if any(files.get(name) != state for name, state in progress["files"].items()):
+        progress["start"] += 1
+    write_text(spark, f"{base}/counted_files.json", json.dumps({"start": progress["start"], "files": files}))
+    # The file source reads folders: a table in one file is picked out of its folder.
+    folder, only = (data_dir, "trips.parquet") if len(files) == 1 and next(iter(files)).endswith("/trips.parquet") else (path, None)
+    return run_hourly_demand_stream(spark, folder, f"{base}/start_{progress['start']}", only, FILES_PER_BATCH)
