@@ -109,7 +109,7 @@ def test_daily_model_jobs_return_rows(spark, sf001, job):
 def test_saved_demand_tree_reloads_to_the_same_predictions(spark, sf001):
     from cabcast.operators.models import load_model
     from cabcast.plans import demand_models
-    from cabcast.session import artefact_dir
+    from cabcast.sources.stages import artefact_dir
     scored = demand_models.train_tree_demand(spark, sf001)
     model = load_model(artefact_dir(spark, "train_tree_demand", sf001, "model"))
     table = demand_models.lag_table(spark, sf001)
