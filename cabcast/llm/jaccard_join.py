@@ -208,9 +208,11 @@ def _chunked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs that it takes part in, and its parities.  Documents without company are left out."""
     # Sizes of partners differ by a factor of 100 / percent at most: by one class, then.
     band = F.floor(F.log("n") / (1.0001 * max(math.log(100 / percent), 0.01))).cast("long")
-    banded = members.withColumn("band", F.explode(F.array(band, band + 1)))
-    sizes = banded.groupBy("region", "band").count().where("count > 1").select(
-        "region", "band", F.ceil(F.col("count") / CHUNK).alias("chunks"))
+    places = F.array(F.struct(band.alias("band"), F.lit(True).alias("own")), F.struct((band + 1).alias("band"), F.lit(False).alias("own")))
+    banded = members.select("*", F.inline(places))
+    # Documents that are all guests from the class below have met there.
+    sizes = banded.groupBy("region", "band").agg(F.count("*").alias("count"), F.max("own").alias("own")).where(
+        "count > 1 and own").select("region", "band", F.ceil(F.col("count") / CHUNK).alias("chunks"))
     chunk = F.pmod(F.xxhash64("doc_id"), F.col("chunks"))
     meets = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda other: F.struct(
         F.least(other, F.col("chunk")).alias("x"), F.greatest(other, F.col("chunk")).alias("y"),
