@@ -37,7 +37,7 @@ from cabcast.llm.words import shingle_set
 #: Shingles are kept as 48-bit hashes, six bytes each.
 HASH_BYTES = 6
 #: Pivots counted more often than this are ordered last, the most frequent ones at most.
-FREQUENT, FREQUENT_PIVOTS = 64, 100_000
+FREQUENT, FREQUENT_PIVOTS = 4, 500_000
 #: Documents of a region that are compared in one piece.
 CHUNK = 2048
 
@@ -52,70 +52,87 @@ def _unpacked(data: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
-def document_sets(docs: DataFrame, width: int, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets), the packed set and its
-    parities."""
+def _hash_set(text: str | None, width: int) -> np.ndarray:
+    return np.unique(shingle_set(text, width) >> np.uint64(16))
+
+
+def _set_key(packed: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(packed, digest_size=8).digest(), "little", signed=True)
+
+
+def _window(n: int, percent: int) -> int:
+    """How many of its first pivots a set of ``n`` shares at least one of with any partner."""
+    return n - -(-percent * n // 100) + 1
+
+
+def document_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """What the join keeps of each text's set: ``n_shingles``, ``set_key`` (equal for equal
+    sets), the packed first ``pivots`` and the ``parity``.  The sets themselves are larger than
+    the texts; they are made again where they are needed."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, packed, parities = [], [], [], []
+            sizes, keys, pivots, parities = [], [], [], []
             for text in batch.column(1):
-                hashes = np.unique(shingle_set(text.as_py(), width) >> np.uint64(16))
-                data = _packed(hashes)
+                hashes = _hash_set(text.as_py(), width)
                 sizes.append(len(hashes))
-                keys.append(int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True))
-                packed.append(data)
+                keys.append(_set_key(_packed(hashes)))
+                pivots.append(_packed(hashes[:_window(len(hashes), percent)]))
                 parities.append(_parity(hashes))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.array(packed, pa.binary()), pa.array(parities, pa.binary())],
-                names=["doc_id", "n_shingles", "set_key", "hashes", "parity"])
+                 pa.array(pivots, pa.binary()), pa.array(parities, pa.binary())],
+                names=["doc_id", "n_shingles", "set_key", "pivots", "parity"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        build, "doc_id long, n_shingles long, set_key long, hashes binary, parity binary")
-
-
-def _window(n: int, percent: int) -> int:
-    """How many of its first pivots a set of ``n`` shares at least one of with any partner."""
-    return n - -(-percent * n // 100) + 1
+    return texts.select("doc_id", "text").mapInArrow(
+        build, "doc_id long, n_shingles long, set_key long, pivots binary, parity binary")
 
 
-def _regions(sets: DataFrame, percent: int, last: np.ndarray) -> DataFrame:
-    """A row for each document and each pivot whose region it lies in or near."""
-    held = sets.sparkSession.sparkContext.broadcast(last)
+def _windows(texts: DataFrame, width: int, percent: int, last: np.ndarray) -> DataFrame:
+    """``set_key`` and the packed first ``pivots`` of each text's set, those in ``last`` put
+    behind all others."""
+    held = texts.sparkSession.sparkContext.broadcast(last)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = held.value
         for batch in batches:
-            pivots, counts = [], []
-            for data in batch.column(1):
-                hashes = _unpacked(data.as_py())
+            keys, pivots = [], []
+            for text in batch.column(0):
+                hashes = _hash_set(text.as_py(), width)
+                keys.append(_set_key(_packed(hashes)))
                 if len(frequent):
                     late = frequent[np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)] == hashes
                     hashes = np.r_[hashes[~late], hashes[late]]
-                pivots.append(hashes[:_window(len(hashes), percent)])
-                counts.append(len(pivots[-1]))
-            if sum(counts):
-                keys = np.repeat(batch.column(0).to_numpy(), counts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(pivots).astype(np.int64)), pa.array(keys)], names=["pivot", "set_key"])
+                pivots.append(_packed(hashes[:_window(len(hashes), percent)]))
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(pivots, pa.binary())],
+                                             names=["set_key", "pivots"])
+
+    return texts.where("doc_id is not null").select("text").mapInArrow(order, "set_key long, pivots binary")
+
+
+def _regions(windows: DataFrame) -> DataFrame:
+    """A row for each set and each pivot whose region it lies in or near."""
 
-    return sets.where("n_shingles > 0").select("set_key", "hashes").mapInArrow(
-        place, "pivot long, set_key long")
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = batch.column(1).to_pylist()
+            keys = np.repeat(batch.column(0).to_numpy(), [len(p) // HASH_BYTES for p in packed])
+            yield pa.RecordBatch.from_arrays([pa.array(_unpacked(b"".join(packed)).astype(np.int64)), pa.array(keys)],
+                                             names=["pivot", "set_key"])
+
+    return windows.select("set_key", "pivots").mapInArrow(unpack, "pivot long, set_key long")
 
 
-def _frequent_pivots(sets: DataFrame, percent: int) -> np.ndarray:
-    counts = (_regions(sets, percent, np.zeros(0, np.uint64)).groupBy("pivot").count()
-              .where(F.col("count") > FREQUENT))
+def _frequent_pivots(regions: DataFrame) -> np.ndarray:
+    counts = regions.groupBy("pivot").count().where(F.col("count") > FREQUENT)
     top = counts.orderBy(F.desc("count"), "pivot").limit(FREQUENT_PIVOTS).select("pivot").toPandas()
     return np.sort(top["pivot"].to_numpy().astype(np.uint64))
 
 
 def _parity(hashes: np.ndarray) -> bytes:
     """Bit i tells whether an odd number of the set's hashes falls in bucket i; there are
-    about twice as many buckets as hashes."""
-    bits = max(64, 1 << int(2 * len(hashes) - 1).bit_length())
+    one to two buckets per hash, enough to tell unrelated sets apart."""
+    bits = max(64, 1 << max(len(hashes) - 1, 0).bit_length())
     odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -223,11 +240,18 @@ def _chunked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     (F.col("meet.x") != F.col("meet.y")).alias("cross")))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     pairs = stored(pairs.select("a", "b").distinct(), "candidates")
     wanted = small(stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "wanted"))
-    needed = stored(sets.join(wanted, "doc_id", "left_semi").select("doc_id", "hashes"), "needed_sets")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [_packed(_hash_set(text.as_py(), width)) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["doc_id", "hashes"])
+
+    needed = stored(texts.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
+                    .mapInArrow(build, "doc_id long, hashes binary"), "needed_sets")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,12 +280,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     rows stay repeated and share a group; a null id stays null, alone in its group, and
     links nothing.  Other columns are ignored; an empty table gives no rows.
     """
-    sets = stored(document_sets(docs, width, id_col, text_col), "shingle_sets")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    sets = stored(document_sets(texts, width, percent), "shingle_sets")
     full = sets.where("n_shingles > 0 and doc_id is not null")
     classes = stored(full.groupBy("set_key").agg(F.min("doc_id").alias("class_id"), F.min("n_shingles").alias("n")),
                      "set_classes")
 
-    regions = _regions(full, percent, _frequent_pivots(full, percent))
+    frequent = _frequent_pivots(_regions(full))
+    regions = _regions(stored(_windows(texts, width, percent, frequent), "windows"))
     # Regions with the same members hold the same pairs: one of them is enough.
     code = F.xxhash64("set_key")
     alike = (regions.groupBy("pivot")
@@ -275,7 +301,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
 
     alone = members.withColumn("component", F.lit(0).cast("long"))
     tree = stored(_candidates(_chunked(alone, full, percent), percent, True), "region_trees")
-    links = stored(_confirmed(tree, full, percent), "links")
+    links = stored(_confirmed(tree, texts, width, percent), "links")
     groups = connected_components(links)
 
     # A region whose tree is connected by now has no link left to find.
@@ -289,7 +315,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
                         .join(groups, F.col("doc_id") == F.col("node"), "left")
                         .select("region", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")))
         rest = _candidates(_chunked(open_members, full, percent), percent, False).join(tree, ["a", "b"], "left_anti")
-        groups = connected_components(links.union(_confirmed(rest, full, percent)))
+        groups = connected_components(links.union(_confirmed(rest, texts, width, percent)))
 
     return (sets.select("doc_id", "n_shingles", "set_key").join(classes.drop("n"), "set_key", "left")
             .join(groups, F.col("class_id") == F.col("node"), "left")
