@@ -30,7 +30,9 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
     groups = similar_groups(docs)
-    return _without(docs, groups.where("component_id <> doc_id").select("doc_id")).dropDuplicates(["doc_id"])
+    kept = _without(docs, groups.where("component_id <> doc_id").select("doc_id"))
+    # Rows without an id are no copies of one another.
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
