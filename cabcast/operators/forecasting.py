@@ -213,7 +213,7 @@ def fit_series_model(df: DataFrame, keys: Sequence[str], order_col: str, value:
                     var = sigma2 * np.cumsum(psi[0] ** 2)
                     for h in range(steps):
                         idx = nt + h
-                        rows.append({**base, "kind": "forecast", "step": h + 1,
+                        rows.append({**base, "kind": "forecast", "status": stats["status"], "step": h + 1,
                                      "t": times[i][idx] if idx < len(y) else None,
                                      "actual": y[idx] if idx < len(y) else None,
                                      "fitted": fc[0, h],

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabcast.functions.calendar import parse_datetime_text
@@ -35,6 +35,8 @@ WINDOW = 24
 ARIMA_ORDER = Order(p=3, d=1, q=3)
 SARIMA_ORDER = Order(p=3, d=1, q=3, P=3, D=1, Q=3, s=5)
 DAILY_SARIMA = Order(p=1, d=0, q=1, P=1, D=0, Q=1, s=7)
+#: The same model for levels instead of day-over-day changes.
+LEVEL_SARIMA = Order(p=1, d=1, q=1, P=1, D=0, Q=1, s=7)
 FIT_ORDERS = [Order(1, 1, 0), Order(0, 1, 1), Order(1, 2, 3)]
 
 
@@ -128,13 +130,33 @@ def sarima_fit_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         "series", "term", "estimate", "std_err", "loglik", "aic", "bic", "sigma2", "n_obs", "status")
 
 
-def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts of the last 5% of each daily series with 95% intervals, from a seasonal
-    ARIMA (1,0,1)(1,0,1,7) fitted on the first 95%."""
-    fits = _daily_fit(spark, data_dir, train_fraction=0.95)
+def demand_intervals(counts: DataFrame) -> DataFrame:
+    """Forecasts of the last 5% of each series' days with 95% intervals, in the units of
+    ``count``; ``counts`` holds one row per ``series`` and ``day``.
+
+    Days missing between a series' first and last count as 0, so that seven rows earlier is
+    the same weekday.  The model works on log(1 + count) and its intervals widen with every
+    step.  Fits that fail give NULL forecasts, with a status.
+    """
+    following = F.lead("day").over(Window.partitionBy("series").orderBy("day"))
+    covered = F.sequence("day", F.coalesce(F.date_sub(following, 1), "day"))
+    whole = (counts.withColumn("covered", covered).withColumn("on", F.explode("covered"))
+             .select("series", F.col("on").alias("day"),
+                     F.log1p(F.when(F.col("on") == F.col("day"), F.col("count")).otherwise(0)).alias("level")))
+    fits = fit_series_model(whole, ["series"], "day", "level", LEVEL_SARIMA, train_fraction=0.95)
+
+    def trips(column: str) -> Column:
+        return F.when(F.col("status") == "ok", F.greatest(F.expm1(column), F.lit(0.0)))
+
     return fits.where(F.col("kind") == "forecast").select(
-        "series", F.col("t").alias("day"), "step", "actual", F.col("fitted").alias("forecast"),
-        "lower", "upper")
+        "series", F.col("t").alias("day"), "step", F.round(F.expm1("actual")).alias("actual"),
+        trips("fitted").alias("forecast"), trips("lower").alias("lower"), trips("upper").alias("upper"), "status")
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips of every zone and of all rides, forecast over the last 5% of days with 95%
+    intervals by a seasonal ARIMA fitted on the first 95%."""
+    return demand_intervals(_daily_counts_all(spark, data_dir))
 
 
 def arma_root_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 
 import numpy as np
 import pytest
@@ -121,6 +123,23 @@ def test_saved_demand_tree_reloads_to_the_same_predictions(spark, sf001):
     assert scored.where((F.col("prediction") < train[0]) | (F.col("prediction") > train[1])).count() == 0
 
 
+def test_demand_intervals_are_in_trips_on_a_whole_calendar(spark):
+    # Made-up series: a weekly pattern with a little noise, and one day without trips near the end.
+    noise = random.Random(5)
+    first = dt.date(2024, 1, 1)
+    week = [100, 110, 120, 130, 160, 200, 90]
+    planted = {first + dt.timedelta(days=i): round(week[i % 7] * noise.uniform(0.95, 1.05)) for i in range(120)}
+    gap = first + dt.timedelta(days=117)
+    counts = spark.createDataFrame([("planted", day, n) for day, n in planted.items() if day != gap],
+                                   "series string, day date, count long")
+    rows = time_series_models.demand_intervals(counts).orderBy("day").collect()
+    assert [r.day for r in rows] == [first + dt.timedelta(days=i) for i in range(115, 120)]
+    assert [r.actual for r in rows] == [0 if r.day == gap else planted[r.day] for r in rows]
+    assert all(r.status == "ok" and 0 <= r.lower <= r.forecast <= r.upper for r in rows)
+    assert all(abs(r.forecast - planted[r.day]) < 0.3 * planted[r.day] for r in rows)
+    assert rows[-1].upper / rows[-1].lower > rows[0].upper / rows[0].lower
+
+
 @pytest.mark.parametrize("job", ["arima_backtest_scores", "sarima_backtest_scores"])
 def test_backtest_scores_cover_the_week(spark, sf0001, job):
     rows = getattr(time_series_models, job)(spark, sf0001).collect()
