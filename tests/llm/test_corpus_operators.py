@@ -18,7 +18,7 @@ from cabcast.llm import fuzzy_hash, quality, toxicity
 from cabcast.llm.decontaminate import find_leaks, without_leaks
 from cabcast.llm.html_text import main_text, page_blocks
 from cabcast.llm.jaccard_join import similar_groups
-from cabcast.llm.licenses import TEMPLATES, scan_licenses
+from cabcast.llm.licenses import TEMPLATES, common_licenses, scan_licenses
 from cabcast.llm.mixture import leaf_budgets, mix_sources
 from cabcast.llm.url_filter import judge_urls
 from cabcast.llm.warc import archived_pages
@@ -128,6 +128,55 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
         "a/y.py": ("MIT", "a/LICENSE"), "z.py": (None, None), "a/own.py": ("Apache-2.0", "a/own.py"), None: (None, None)}
 
 
+def test_real_licence_texts_and_headers_are_known(spark):
+    mit = """The MIT License (MIT)
+
+Copyright (c) 2019 Jo Example
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+    gpl = """/* frob.c - frobs a widget
+   Copyright (C) 2011 Jo Example
+
+   This program is free software: you can redistribute it and/or modify
+   it under the terms of the GNU General Public License as published by
+   the Free Software Foundation, either version 3 of the License, or
+   (at your option) any later version.
+
+   This program is distributed in the hope that it will be useful,
+   but WITHOUT ANY WARRANTY; without even the implied warranty of
+   MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+   GNU General Public License for more details.
+
+   You should have received a copy of the GNU General Public License
+   along with this program.  If not, see <http://www.gnu.org/licenses/>.  */
+#include <stdio.h>
+int main(void) { return puts("frob"); }
+"""
+    wrapped = "# Licensed under the Apache\n# License, Version 2.0.\nimport os\nprint(os.name)\n"
+    files = [("m/LICENSE", mit), ("m/src/a.py", "import os"), ("g/frob.c", gpl), ("w.py", wrapped), ("n.py", "# a licence to print money\nx = 1"),
+             *((f"t/{name}/COPYING", texts[0]) for name, texts in common_licenses().items())]
+    found = {r["path"]: r["license"] for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {"m/LICENSE": "MIT", "m/src/a.py": "MIT", "g/frob.c": "GPL-3.0", "w.py": "Apache-2.0", "n.py": None,
+                     **{f"t/{name}/COPYING": name for name in common_licenses()}}
+
+
 def test_shortages_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10.0), ("a", "y", 500.0), ("b", "x", 500.0), ("b", "y", 500.0)], "d string, s string, capacity double")
     given = {(r["d"], r["s"]): r["budget"] for r in leaf_budgets(leaves, ["d", "s"], {("b", "x"): 3.0}, 400).collect()}
