@@ -1,8 +1,8 @@
 """Toxicity scores of texts, with disguised words restored first.
 
 A noisy-channel model reads disguised spellings: each character may stand for itself or for
-the letters it imitates, letters may be repeated or set apart, and a character language model
-of the whole corpus picks the likeliest reading (Viterbi).  A lexicon of words and word stems,
+the letters it imitates, a doubled letter for one or two, and a gap for a word boundary or for
+nothing; a character language model of the whole corpus picks the likeliest reading (Viterbi).  A lexicon of words and word stems,
 learnt from labelled documents, then scores the restored text, allowing for its length.
 """
 
@@ -12,6 +12,7 @@ import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ STEMS = (4, 5, 6)
 #: errors wide, more than ENTRY of its uses are in toxic texts.
 CONFIDENCE, ENTRY = 2.6, 0.35
 
+#: Share of gaps and doubled letters that are taken to be put in by mistake or on purpose.
+SLIP = 0.05
+
 #: Letters that a character imitates.
 IMITATES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b", "9": "g", "2": "z",
@@ -31,9 +35,10 @@ IMITATES = {
 }
 _DISGUISE = "".join(IMITATES)
 _EDGE = ".,;:!?\"'()[]{}*#%&$|+-_/<>~`=\\"
-#: Single characters set apart by one space or mark each: at least four of them.
-_SPACED = re.compile(rf"(?<!\w)(?:[\w@$!|+€(£][ .\-_*]){{3,}}[\w@$!|+€(£](?!\w)")
-_TRIPLED = re.compile(r"([^\W\d_])\1\1")
+#: Marks that imitate no letter part words.
+_GAPS = str.maketrans(dict.fromkeys(set(_EDGE + "\u2013\u2014\u2026\u201c\u201d\u201e\u2018\u2019\u00ab\u00bb") - set(_DISGUISE), " "))
+_SINGLES = re.compile(r"(?<!\S)\S \S(?!\S)")
+_DOUBLED = re.compile(r"([^\W\d_])\1")
 _SYMBOLS = 28  # a to z, any other letter, and everything between words
 
 
@@ -72,74 +77,141 @@ class Restorer:
         pair = counts.sum(axis=2, keepdims=True)
         by_last = counts.sum(axis=0)
         fallback = (by_last + 0.1) / (by_last.sum(axis=1, keepdims=True) + 0.1 * _SYMBOLS)
-        self.cost = -np.log((counts + 2 * fallback[None]) / (pair + 2)).astype(np.float64)
+        cost = -np.log((counts + 2 * fallback[None]) / (pair + 2)).astype(np.float64)
+        # The price of leaving out a written gap or letter: what a symbol costs on average, and
+        # that slips are rare.
+        self._prepare(cost, float((counts * cost).sum() / max(counts.sum(), 1)) - math.log(SLIP))
+
+    def _prepare(self, cost: np.ndarray, omission: float) -> None:
+        self.cost, self.omission, self.table = cost, omission, cost.tolist()
         self.read = lru_cache(maxsize=100_000)(self._read)
+        self.linked = lru_cache(maxsize=500_000)(self._linked)
+        self.alone = lru_cache(maxsize=500_000)(self._alone)
 
     def __reduce__(self):
-        return _restorer, (self.cost,)
-
-    def _read(self, word: str) -> str:
-        """The likeliest plain word behind ``word``."""
-        runs = [(m.group(0)[0], len(m.group(0))) for m in re.finditer(r"(.)\1*", word, re.S)]
-        best = {(27, 27): (0.0, "")}
-        for char, length in runs:
-            letters = IMITATES.get(char, char)
-            # Three or more equal characters stand for one or two.
-            times = (1, 2) if length > 2 else (length,)
-            following: dict[tuple[int, int], tuple[float, str]] = {}
+        return _restorer, (self.cost, self.omission)
+
+    def _read(self, written: str) -> str:
+        """The likeliest plain words behind ``written``, parted by spaces."""
+        runs = [(m.group(0)[0], len(m.group(0)), m.start(), m.end()) for m in re.finditer(r"(.)\1*", written, re.S)]
+        best: dict[tuple[int, int], tuple[float, tuple | None]] = {(27, 27): (0.0, None)}
+        for char, length, start, end in runs:
+            if char == " ":
+                # Between letters set apart one by one a gap says nothing; elsewhere it was meant.
+                apart = (start < 2 or written[start - 2] == " ") and (end + 1 >= len(written) or written[end + 1] == " ")
+                options = [("", 0.0 if apart else self.omission), (" ", 0.0)]
+            else:
+                # Equal characters stand for one or two; two of them rather for two.
+                options = [(letter * n, self.omission if n < length == 2 else 0.0)
+                           for letter in IMITATES.get(char, char) for n in range(1, min(length, 2) + 1)]
+                if char in _EDGE:
+                    options.append((" ", 0.0))
+            following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (cost, text) in best.items():
-                for letter in letters:
-                    code = _letter_code(letter)
-                    for n in times:
-                        x, y, c = a, b, cost
-                        for _ in range(n):
-                            c += self.cost[x, y, code]
+                for letters, price in options:
+                    x, y, c = a, b, cost + price
+                    if letters != " " or b != 27:
+                        for letter in letters:
+                            code = _letter_code(letter)
+                            c += self.table[x][y][code]
                             x, y = y, code
-                        if c < following.get((x, y), (math.inf,))[0]:
-                            following[x, y] = c, text + letter * n
+                    if (x, y) not in following or c < following[x, y][0]:
+                        following[x, y] = c, (text, letters) if letters else text
             best = following
-        return min((cost + self.cost[a, b, 27], text) for (a, b), (cost, text) in best.items())[1]
+        _, text = min(((cost + (self.table[a][b][27] if b != 27 else 0.0), text) for (a, b), (cost, text) in best.items()),
+                      key=lambda found: found[0])
+        letters = []
+        while text:
+            text, last = text
+            letters.append(last)
+        return " ".join("".join(reversed(letters)).split())
+
+    def _linked(self, left: str, right: str) -> bool:
+        """Whether the gap between words that end and start so may be none.
+
+        With two letters on each side the model needs no more to decide; single ones are
+        left to ``_alone``."""
+        if len(left) == 1 or len(right) == 1 or (left + right).isdigit():
+            return False
+        codes = [[_letter_code(letter) for letter in IMITATES.get(char, char)] for char in left + right]
+        t = self.table
+        joined = min(t[a][b][c] + t[b][c][d] for a in codes[0] for b in codes[1] for c in codes[2] for d in codes[3])
+        parted = min(t[a][b][27] + t[b][27][c] + t[27][c][d] for a in codes[0] for b in codes[1] for c in codes[2] for d in codes[3])
+        return joined + self.omission < parted
+
+    def _alone(self, left: str, letter: str, right: str) -> tuple[bool, bool]:
+        """Whether a single character belongs to the longer word before it, and to that behind."""
+        written = [part for part in (left, letter, right) if part]
+        read = self._read(" ".join(written)).split()
+        if letter.isdigit() or len(read) == len(written):
+            return False, False
+        before = bool(left) and (len(read) == 1 or len(read[0]) > len(left))
+        return before, bool(right) and (len(read) == 1 or not before)
+
+    def _joinable(self, pieces: list[str]) -> Iterator[str]:
+        """The stretches of ``pieces`` in which gaps are none, or may be between single characters."""
+        gaps = set(compress(range(len(pieces)), map(self.linked, [p[-2:] for p in pieces], [p[:2] for p in pieces[1:]])))
+        for k in compress(range(len(pieces)), map((1).__eq__, map(len, pieces))):
+            before, after = pieces[k - 1] if k else "", pieces[k + 1] if k + 1 < len(pieces) else ""
+            joins = (len(before) > 0, len(after) > 0) if len(before) == 1 or len(after) == 1 else self.alone(before[-2:], pieces[k], after[:2])
+            gaps.update(compress((k - 1, k), joins))
+        first = last = None
+        for k in sorted(gaps):
+            if last is not None and k != last + 1:
+                yield " ".join(pieces[first:last + 2])
+                first = k
+            first, last = k if first is None else first, k
+        if last is not None:
+            yield " ".join(pieces[first:last + 2])
+
+    def _misspelt(self, word: str) -> bool:
+        """Whether some doubled letter of a plain word may stand for one."""
+        t = self.table
+        for match in _DOUBLED.finditer(word):
+            k = match.start()
+            after = word[k + 2:k + 4]
+            if after[:1] == word[k] or len(after) == 2 and after[0] == after[1]:
+                return True
+            b, c, d = (_letter_code(x) if x else 27 for x in (word[k - 1:k], word[k], after[:1]))
+            if t[b][c][d] + self.omission < t[b][c][c] + t[c][c][d]:
+                return True
+        return False
 
     def words(self, text: str) -> set[str]:
-        """The distinct lower-case words of ``text``, disguised ones as read."""
+        """The distinct lower-case words of ``text``, as written and disguised ones as read."""
         text = text.lower()
-        raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
         found = set()
-        gap = _GAP[raw]
-        if len(raw) > 6 and (~gap[:-6] & gap[1:-5] & ~gap[2:-4] & gap[3:-3] & ~gap[4:-2] & gap[5:-1] & ~gap[6:]).any():
-            for match in _SPACED.finditer(text):
-                letters = re.sub(r"[ .\-_*]", "", match.group(0))
-                # A word of one letter may stand before or after.
-                found |= {self.read(letters), self.read(letters[1:]), self.read(letters[:-1])}
-        tripled = len(raw) > 2 and ((raw[2:] == raw[1:-1]) & (raw[1:-1] == raw[:-2]) & (_CODES[raw[2:]] < 26)).any()
+        for stretch in self._joinable(text.translate(_GAPS).split()):
+            plain = stretch.replace(" ", "")
+            if plain.isalpha() and not _SINGLES.search(stretch) and not self._misspelt(plain):
+                found.add(plain)
+            elif any(map(str.isalpha, plain)):
+                found.update(self.read(stretch).split())
         for token in set(text.split()):
             if not token.isalpha():
                 core = token.strip(_EDGE)
                 if core.isalpha():
                     # Marks at a word's ends may be letters too: "$tupid".
                     if token[0] in IMITATES and token[0] != token[-1]:
-                        found.add(self.read(token.rstrip(_EDGE)))
+                        found.update(self.read(token.rstrip(_EDGE)).split())
                     token = core
                 else:
                     token = token.rstrip(_EDGE)
                     parts = [p for p in re.split(r"[^\w@$!|+€(£]+", token) if p]
-                    found.update(p if p.isalpha() else self.read(p) for p in parts if not p.isdigit())
+                    for part in parts:
+                        if not part.isdigit():
+                            found.update([part] if part.isalpha() and not self._misspelt(part) else self.read(part).split())
                     continue
-            if tripled and _TRIPLED.search(token):
-                token = self.read(token)
+            if _DOUBLED.search(token) and self._misspelt(token):
+                found.update(self.read(token).split())
             found.add(token)
         found.discard("")
         return found
 
 
-_GAP = np.zeros(256, bool)
-_GAP[[ord(c) for c in " .-_*"]] = True
-
-
-def _restorer(cost: np.ndarray) -> Restorer:
+def _restorer(cost: np.ndarray, omission: float) -> Restorer:
     made = Restorer.__new__(Restorer)
-    made.cost = cost
-    made.read = lru_cache(maxsize=100_000)(made._read)
+    made._prepare(cost, omission)
     return made
 
 

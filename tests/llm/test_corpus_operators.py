@@ -221,6 +221,16 @@ def test_disguised_words_are_read(spark):
     assert "villain" in restorer.words("villlllain")
 
 
+def test_gaps_and_doubled_letters_are_read(spark):
+    # Made up for the test, as are the disguises.
+    plain = ["you are an idiot and a fool", "they are good and you are an old friend", "an idiot stole the red hat", "the fool ate an egg"]
+    restorer = toxicity.Restorer(toxicity.letter_counts(_docs(spark, list(enumerate(plain * 20)))))
+    assert {"you", "are", "an", "idiot"} <= restorer.words("y o u a r e a n i d i o t")
+    assert "hat" in restorer.words("the red h a t") and "fool" in restorer.words("f.o.o.l!")
+    assert "idiot" in restorer.words("an idiiot") and "idiot" in restorer.words("an id iot") and "idiot" in restorer.words("an i diot")
+    assert restorer.words(plain[0]) == set(plain[0].split())
+
+
 def test_models_on_held_out_labels(spark, sf001):
     from cabcast.llm import queries
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
