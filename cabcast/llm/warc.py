@@ -1,9 +1,9 @@
 """Web archives in WARC format with a two-level index of their captures.
 
 Captures are sorted by key: the host's labels in reverse order, the rest of the URL, and the
-page id.  Each task writes one range of keys as one archive file of separately compressed
+page id.  Each task writes one range of them, so that many captures of one URL spread, as one archive file of separately compressed
 records.  Beside it lie its index, compressed in blocks of BLOCK_LINES lines, and a directory
-with the first key of each block.  Finding a capture takes a binary search for the file, one in
+with the first capture of each block.  Finding a capture takes a binary search for the file, one in
 its directory, one in the block, and a range read of the record.
 
 Paths may lie in any store that pyarrow's file systems reach.
@@ -30,6 +30,8 @@ from cabcast.llm.url_filter import host_of
 
 #: Captures per compressed block of the index.
 BLOCK_LINES = 1000
+#: Payload bytes and captures after which a reading task hands on what it has.
+BATCH_BYTES, BATCH_ROWS = 8 << 20, 1000
 
 
 def capture_key(url: Column) -> Column:
@@ -83,16 +85,16 @@ def write_archive(pages: DataFrame, folder: str, smallest_revisit: int = 0) -> D
                           .agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id"))
                           .where("first_id <> last_id").select("digest", "first_id"), "repeated_payloads"))
     rows = (rows.join(copies, "digest", "left").withColumn("key", capture_key(F.col("url")))
-            .select("key", "page_id", "url", "payload", F.when(F.col("first_id") != F.col("page_id"), F.col("first_id")).alias("refers_to")))
+            .select("key", "page_id", "digest", "url", "payload", F.when(F.col("first_id") != F.col("page_id"), F.col("first_id")).alias("refers_to")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
         # A task that runs again writes files of its own; only those of the one that counts are listed.
-        name, keys, offset, index_offset, lines, directory = uuid.uuid4().hex, [], 0, 0, [], []
+        name, firsts, offset, index_offset, lines, directory = uuid.uuid4().hex, [], 0, 0, [], []
         archive = index = None
         for batch in batches:
             for row in zip(*batch.columns):
-                key, page_id, url, payload, refers_to = (x.as_py() for x in row)
+                key, page_id, _, url, payload, refers_to = (x.as_py() for x in row)
                 if archive is None:
                     store.create_dir(base, recursive=True)
                     archive = store.open_output_stream(f"{base}/{name}.warc.gz", compression=None)
@@ -110,33 +112,43 @@ def write_archive(pages: DataFrame, folder: str, smallest_revisit: int = 0) -> D
             index.close()
             with store.open_output_stream(f"{base}/{name}.directory", compression=None) as out:
                 out.write(json.dumps(directory).encode())
-            keys = [directory[0][0]]
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array([name] * len(keys), pa.string())],
-                                         names=["first_key", "file"])
+            firsts = [directory[0]]
+        yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in firsts], pa.string()), pa.array([x[1] for x in firsts], pa.int64()),
+                                          pa.array([name] * len(firsts), pa.string())], names=["first_key", "first_id", "file"])
 
-    ordered = rows.repartitionByRange("key").sortWithinPartitions("key", F.asc_nulls_first("page_id"))
-    return stored(ordered.mapInArrow(write, "first_key string, file string"), "archive_files")
+    order = [F.col("key"), F.asc_nulls_first("page_id"), F.col("digest")]
+    return stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                  .mapInArrow(write, "first_key string, first_id long, file string"), "archive_files")
+
+
+def _place(key: str, page_id: int | None) -> tuple:
+    """Where a capture stands in the archive's order."""
+    return key, page_id is not None, page_id or 0
 
 
 def _write_block(index, lines: list, offset: int, directory: list) -> int:
     """Append the gathered lines as one block; returns its size and starts new lines."""
     block = gzip.compress(json.dumps(lines).encode(), 6, mtime=0)
     index.write(block)
-    directory.append([lines[0][0], offset, len(block)])
+    directory.append([*lines[0][:2], offset, len(block)])
     lines.clear()
     return len(block)
 
 
 def find_captures(files: DataFrame, folder: str, urls: DataFrame) -> DataFrame:
-    """All captures of the given ``url`` values, read back from the archive.
+    """All captures of the given ``url`` values, read back from the archive; if ``urls`` has a
+    ``page_id`` too, those of the given pairs, which spreads a URL with many captures over tasks.
 
     Returns ``url``, ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``,
     ``refers_to`` and ``payload`` (null for revisits).  URLs that aren't in the archive give
     no row, and repeated ones count once.  ``files`` is what ``write_archive`` returned: one
     row per task that wrote, which every reading task searches first.
     """
-    parts = sorted((r["first_key"], r["file"]) for r in files.collect())
-    wanted = urls.select("url").distinct().withColumn("key", capture_key(F.col("url")))
+    parts = sorted((_place(r["first_key"], r["first_id"]), r["file"]) for r in files.collect())
+    starts = [start for start, _ in parts]
+    pairs = "page_id" in urls.columns
+    page_id = (F.col("page_id") if pairs else F.lit(None)).cast("long").alias("page_id")
+    wanted = urls.select("url", page_id).distinct().withColumn("key", capture_key(F.col("url")))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
@@ -144,7 +156,8 @@ def find_captures(files: DataFrame, folder: str, urls: DataFrame) -> DataFrame:
 
         @lru_cache(maxsize=4)
         def directory(name: str) -> list:
-            return json.loads(opened(f"{name}.directory").read())
+            blocks = json.loads(opened(f"{name}.directory").read())
+            return [(_place(key, page_id), offset, length) for key, page_id, offset, length in blocks]
 
         def ranged(path: str, offset: int, length: int) -> bytes:
             return gzip.decompress(opened(path).read_at(length, offset))
@@ -153,23 +166,23 @@ def find_captures(files: DataFrame, folder: str, urls: DataFrame) -> DataFrame:
         def block(name: str, offset: int, length: int) -> list:
             return json.loads(ranged(f"{name}.index", offset, length))
 
-        def captures(key: str) -> Iterator[tuple]:
-            # Equal keys may start in the block before the first one that begins with them.
-            for _, name in parts[max(0, bisect.bisect_left(parts, (key,)) - 1):bisect.bisect_right(parts, (key, "~"))]:
+        def captures(key: str, page_id: int | None) -> Iterator[tuple]:
+            low = _place(key, page_id)
+            high = low if pairs else (key, 2)
+            # Equal places may start in the file, or block, before the first one that begins with them.
+            for _, name in parts[max(0, bisect.bisect_left(starts, low) - 1):bisect.bisect_right(starts, high)]:
                 blocks = directory(name)
-                first = max(0, bisect.bisect_left(blocks, [key]) - 1)
-                for start, offset, length in blocks[first:]:
-                    if start > key:
-                        break
+                first = max(0, bisect.bisect_left(blocks, (low,)) - 1)
+                for start, offset, length in blocks[first:bisect.bisect_right(blocks, high, key=lambda x: x[0])]:
                     lines = block(name, offset, length)
-                    for line in lines[bisect.bisect_left(lines, key, key=lambda x: x[0]):]:
-                        if line[0] != key:
+                    for at in range(bisect.bisect_left(lines, low, key=lambda x: _place(*x[:2])), len(lines)):
+                        if _place(*lines[at][:2]) > high:
                             break
-                        yield _parsed(ranged(f"{name}.warc.gz", *line[2:]))
+                        yield _parsed(ranged(f"{name}.warc.gz", *lines[at][2:]))
 
         def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-            for url, key in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for fields, body in captures(key):
+            for url, page_id, key in zip(*(column.to_pylist() for column in batch.columns)):
+                for fields, body in captures(key, page_id):
                     target = fields.get("WARC-Target-URI")
                     if (None if target is None else json.loads(f'"{target}"')) != url:
                         continue
@@ -181,12 +194,21 @@ def find_captures(files: DataFrame, folder: str, urls: DataFrame) -> DataFrame:
 
         types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
         names = ["url", "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                found = list(zip(*rows(batch.slice(start, 500)))) or [()] * 7
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(found, types)], names=names)
+        def packed(found: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*found)) or [()] * 7, types)], names=names)
 
-    return wanted.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(
+        found, held = [], 0
+        for batch in batches:
+            for row in rows(batch):
+                found.append(row)
+                held += len(row[-1] or b"")
+                if held >= BATCH_BYTES or len(found) == BATCH_ROWS:
+                    yield packed(found)
+                    found, held = [], 0
+        yield packed(found)
+
+    order = [F.col("key"), F.asc_nulls_first("page_id")]
+    return wanted.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         find, "url string, page_id long, payload_bytes long, payload_digest string, record_type string, "
               "refers_to long, payload binary")
 

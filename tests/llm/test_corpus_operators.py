@@ -20,8 +20,9 @@ from cabcast.llm.html_text import main_text, page_blocks
 from cabcast.llm.jaccard_join import similar_groups
 from cabcast.llm.licenses import TEMPLATES, common_licenses, scan_licenses
 from cabcast.llm.mixture import leaf_budgets, mix_sources
+from cabcast.llm.storage import new_folder
 from cabcast.llm.url_filter import judge_urls
-from cabcast.llm.warc import archived_pages
+from cabcast.llm.warc import archived_pages, find_captures, write_archive
 from cabcast.llm.words import shingle_set
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, region string"
@@ -107,6 +108,24 @@ def test_archive_round_trip(spark):
     assert archived_pages(pages.limit(0)).isEmpty()
 
 
+def test_captures_of_one_url_spread_over_tasks(spark):
+    pages = spark.createDataFrame([(i, "http://a.example/", f"page {i}") for i in range(400)] + [(None, None, "x"), (None, None, "y")],
+                                  "page_id long, url string, html string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        folder = new_folder(spark, "archive")
+        files = write_archive(pages, folder)
+        assert files.count() > 4
+        found = find_captures(files, folder, pages).withColumn("task", F.spark_partition_id()).collect()
+        assert len({r["task"] for r in found}) > 4
+        assert sorted((r["page_id"] or 0, bytes(r["payload"]).decode()) for r in found if r["url"]) == [(i, f"page {i}") for i in range(400)]
+        assert sorted(bytes(r["payload"]) for r in found if r["url"] is None) == [b"x", b"y"]
+        assert find_captures(files, folder, pages.select("url")).count() == 402
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_url_rules_and_list(spark):
     urls = ["http://EXAMPLE.org/es/1", "https://sub.example.org/en/12?x", "http://a.org/", "http://a.net/x/#f", "http://b.net/x",
             "http://www.a.net/x?y", "plain", None, "http://notexample.org"]
