@@ -92,6 +92,15 @@ def test_article_text_without_page_furniture(spark):
                      9: "A & B\none two three\nfour\nfive"}
 
 
+def test_text_outside_article_elements_is_kept_unless_repeated(spark):
+    notice = "<div>All our offices are closed on public holidays</div>"
+    page = "<body>{}<div>{}</div><article>Short teaser {}</article></body>"
+    bodies = ["The harbour was full of boats that morning and nobody left", "Seven bridges cross the river between the mill and the sea"]
+    rows = main_text(spark.createDataFrame([(i, f"http://a.example/{i}", page.format(notice, body, i)) for i, body in enumerate(bodies)],
+                                           "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in rows} == {i: f"{body}\nShort teaser {i}" for i, body in enumerate(bodies)}
+
+
 def test_archive_round_trip(spark):
     html = ["<p>é</p>", "<p>é</p>", "", None, "x" * 100_000, "<p>é</p>"]
     urls = ["http://a.example/1", "http://b.example/?q=1\r\n", None, "no scheme", "http://a.example/1", "http://a.example/1"]
