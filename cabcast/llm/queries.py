@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from cabcast.llm import quality, toxicity
 from cabcast.llm.decontaminate import find_leaks
+from cabcast.llm.divergence import source_divergence
 from cabcast.llm.fuzzy_hash import edited_fingerprints
 from cabcast.llm.html_text import main_text
 from cabcast.llm.jaccard_join import similar_groups
 from cabcast.llm.labelled import fold, training_sample
 from cabcast.llm.mixture import mix_sources
+from cabcast.llm.nearest import nearest_neighbours
 from cabcast.llm.storage import stored
+from cabcast.llm.vector_codes import codebooks_digest, vector_codes
 from cabcast.llm.warc import archived_pages
 
 #: A document counts as toxic, or as good, from this score on.
@@ -91,6 +94,22 @@ def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and which terms each overuses."""
+    return source_divergence(_table(spark, data_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with their errors and a digest of the codebooks."""
+    codes, books = vector_codes(_table(spark, data_dir, "embeddings"))
+    return codes.withColumn("codebooks_sha256", F.lit(codebooks_digest(books)))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding."""
+    return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def _judged(scores: DataFrame, folds: int, held_out: int) -> DataFrame:
     return scores.select("doc_id", (fold("doc_id", folds) == held_out).alias("held_out"), "score",
                          (F.col("score") >= POSITIVE).cast("int").alias("predicted"))
