@@ -7,13 +7,14 @@ minimum-norm solution makes predictions unique even when indicator groups are
 collinear with the intercept.  Optional group columns (folds, series) give one
 Gram matrix per group in the same pass.
 
-Trees, boosting and k-means are MLlib estimators behind a vector assembler.
+Trees and k-means are MLlib estimators behind a vector assembler.
 Tree structure (splits, leaves) is read from the saved model's node table.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,33 +135,30 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=FEATURES, handleInvalid="keep")
 
 
-def tree_regressor(features: Sequence[str], target: str, max_depth: int, min_rows: int = 1,
-                   seed: int | None = None, max_bins: int = 512) -> Pipeline:
+def bins_for(df: DataFrame, features: Sequence[str], most: int = 1000) -> int:
+    """Thresholds to try per feature: as many as the feature with the most values has, 32 at least.
+
+    Beyond ``most``, which bounds the memory of the split statistics, thresholds are quantiles.
+    """
+    # Sketched counts may be some percent too low.
+    counts = df.agg(*[F.approx_count_distinct(c, 0.02).alias(f"n{i}") for i, c in enumerate(features)]).first()
+    return min(max(32, math.ceil(1.1 * max(counts, default=0)) + 1), most)
+
+
+def tree_regressor(features: Sequence[str], target: str, max_depth: int, bins: int, min_rows: int = 1,
+                   seed: int | None = None) -> Pipeline:
     est = DecisionTreeRegressor(featuresCol=FEATURES, labelCol=target,
                                 maxDepth=min(max_depth, MLLIB_MAX_DEPTH),
-                                minInstancesPerNode=min_rows, maxBins=max_bins)
+                                minInstancesPerNode=min_rows, maxBins=bins)
     if seed is not None:
         est = est.setSeed(seed)
     return Pipeline(stages=[assembler(features), est])
 
 
-def tree_classifier(features: Sequence[str], label: str, max_depth: int, seed: int = 42,
+def tree_classifier(features: Sequence[str], label: str, max_depth: int, bins: int, seed: int = 42,
                     impurity: str = "gini") -> Pipeline:
     est = DecisionTreeClassifier(featuresCol=FEATURES, labelCol=label, maxDepth=max_depth,
-                                 impurity=impurity, seed=seed)
-    return Pipeline(stages=[assembler(features), est])
-
-
-def boosted_regressor(features: Sequence[str], target: str, rounds: int, max_depth: int,
-                      learning_rate: float, min_rows: int = 1, subsample: float = 1.0,
-                      feature_fraction: str = "all", seed: int = 42,
-                      checkpoint_interval: int = 10) -> Pipeline:
-    # MLlib fits each tree to twice the residuals, so half the rate gives the stated steps.
-    est = GBTRegressor(featuresCol=FEATURES, labelCol=target, maxIter=rounds, maxDepth=max_depth,
-                       stepSize=learning_rate / 2, minInstancesPerNode=min_rows,
-                       subsamplingRate=subsample, featureSubsetStrategy=feature_fraction,
-                       seed=seed, lossType="squared", checkpointInterval=checkpoint_interval,
-                       cacheNodeIds=True)
+                                 impurity=impurity, maxBins=bins, seed=seed)
     return Pipeline(stages=[assembler(features), est])
 
 
@@ -171,20 +169,6 @@ def kmeans(features: Sequence[str], k: int, seed: int = 42, max_iter: int = 100_
     return Pipeline(stages=[assembler(features), est])
 
 
-def first_trees(model: PipelineModel, rounds: int) -> PipelineModel:
-    """A boosted model cut back to its first ``rounds`` trees."""
-    full = model.stages[-1]._java_obj
-    context = SparkSession.active().sparkContext
-    jvm, gateway = context._jvm, context._gateway
-    regression = jvm.org.apache.spark.ml.regression
-    trees = gateway.new_array(regression.DecisionTreeRegressionModel, rounds)
-    weights = gateway.new_array(jvm.double, rounds)
-    for i in range(rounds):
-        trees[i], weights[i] = full.trees()[i], full.treeWeights()[i]
-    cut = regression.GBTRegressionModel(full.uid(), trees, weights, full.numFeatures())
-    return PipelineModel([*model.stages[:-1], GBTRegressionModel(cut.setFeaturesCol(FEATURES))])
-
-
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 

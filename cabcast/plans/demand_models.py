@@ -9,13 +9,16 @@ beside the stored ARIMA forecast runs and the target's own level.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.operators.aggregates import box_plot_stats
+from cabcast.operators.boosting import Boosting, boost
 from cabcast.operators.evaluate import compare_models, finish_comparison
-from cabcast.operators.models import boosted_regressor, load_model, save_model, tree_regressor
+from cabcast.operators.models import bins_for, load_model, save_model, tree_regressor
 from cabcast.plans.demand_features import (
     LAG_OFFSETS, LAG_VALUES, PANEL_KEYS, PANEL_MEASURES, TARGET, _panel_all_hours, build_lags,
 )
@@ -29,8 +32,7 @@ FEATURES = [ZONE, *PANEL_MEASURES, *[f"{c}_l{i}" for i in LAG_OFFSETS for c in L
 SEED = 777
 # Regression tree: depth 40 (capped at the engine's limit), at least 15 rows per leaf.
 TREE_PARAMS = dict(max_depth=40, min_rows=15, seed=SEED)
-# Boosting: 500 trees of depth 5, learning rate 0.01, at least 3 rows per leaf.
-BOOST_PARAMS = dict(rounds=500, max_depth=5, learning_rate=0.01, min_rows=3, seed=SEED)
+BOOSTING = Boosting(rounds=500, max_depth=5, learning_rate=0.01, min_rows=3, seed=SEED)
 
 
 def lag_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +55,17 @@ def _reports(spark: SparkSession, job: str, scored: DataFrame) -> None:
     write_stage(box_plot_stats(long, ["split", "series"]), job_dir(spark, job, "box_plot"))
 
 
-def _train(spark: SparkSession, data_dir: str, job: str, pipeline) -> DataFrame:
+def fit_tree(train: DataFrame) -> PipelineModel:
+    return tree_regressor(FEATURES, TARGET, bins=bins_for(train, FEATURES), **TREE_PARAMS).fit(train)
+
+
+def fit_boosting(train: DataFrame) -> PipelineModel:
+    return boost(train, FEATURES, TARGET, BOOSTING).model
+
+
+def _train(spark: SparkSession, data_dir: str, job: str, fit: Callable[[DataFrame], PipelineModel]) -> DataFrame:
     table = lag_table(spark, data_dir)
-    model = pipeline.fit(table.where(F.col("split") == "train"))
+    model = fit(table.where(F.col("split") == "train"))
     save_model(model, artefact_dir(spark, job, data_dir, "model"))
     scored = write_stage(_score(model, table), job_dir(spark, job, "predictions"))
     _reports(spark, job, scored)
@@ -64,14 +74,12 @@ def _train(spark: SparkSession, data_dir: str, job: str, pipeline) -> DataFrame:
 
 def train_tree_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression tree of next hour's trips per zone; model, errors and box plots saved."""
-    return _train(spark, data_dir, "train_tree_demand",
-                  tree_regressor(FEATURES, TARGET, **TREE_PARAMS))
+    return _train(spark, data_dir, "train_tree_demand", fit_tree)
 
 
 def train_boosted_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees of next hour's trips per zone; model, errors and box plots saved."""
-    return _train(spark, data_dir, "train_boosted_demand",
-                  boosted_regressor(FEATURES, TARGET, **BOOST_PARAMS))
+    return _train(spark, data_dir, "train_boosted_demand", fit_boosting)
 
 
 SAVED_MODELS = {"tree": "train_tree_demand", "boosting": "train_boosted_demand"}

@@ -11,16 +11,18 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.functions.numeric import haversine_km
+from cabcast.operators.boosting import Boosted, Boosting, boost
 from cabcast.operators.encoders import dummy_encode
 from cabcast.operators.evaluate import accuracy, classification_report, confusion_matrix
 from cabcast.operators.models import (
-    LinearModel, boosted_regressor, first_trees, gram_matrices, kmeans, leaf_id_column, save_model,
-    split_counts, tree_classifier, tree_nodes, tree_regressor,
+    LinearModel, bins_for, gram_matrices, kmeans, leaf_id_column, save_model, split_counts, tree_classifier,
+    tree_nodes, tree_regressor,
 )
 from cabcast.operators.prepare import stack_points, top_bottom_k
 from cabcast.operators.ranking import contiguous_row_index
@@ -81,52 +83,38 @@ def top_bottom_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_bottom_k(coefs, "coefficient", 10, "feature").select("end", "feature", "coefficient")
 
 
+def _fit_tree(frame: DataFrame) -> PipelineModel:
+    train = frame.where(F.col("split") == "train")
+    return tree_regressor(COORDS, TARGET, max_depth=5, bins=bins_for(train, COORDS), seed=SEED).fit(train)
+
+
 def ride_duration_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-5 regression tree of log duration on the four coordinates; tree saved."""
     frame = _frame(spark, data_dir)
-    model = tree_regressor(COORDS, TARGET, max_depth=5, seed=SEED).fit(
-        frame.where(F.col("split") == "train"))
+    model = _fit_tree(frame)
     save_model(model, job_dir(spark, "ride_duration_tree", "model"))
     return model.transform(frame).select("id", "split", TARGET, "prediction")
 
 
-# Boosting: depth 7, rate 0.3, 90% row and feature sampling, at most 20 rounds,
-# stop after 2 rounds without gain on the held-out rows and keep the best round.
-BOOST_PARAMS = dict(max_depth=7, learning_rate=0.3, subsample=0.9, feature_fraction="0.9",
-                    seed=SEED)
-MAX_ROUNDS = 20
-PATIENCE = 2
-
+# At most 20 rounds of depth-7 trees, each on 90% of rows and features; training stops after two
+# rounds without gain on the held-out rows.
+BOOSTING = Boosting(rounds=20, max_depth=7, learning_rate=0.3, leaf_penalty=1.0, row_share=0.9,
+                    feature_share="0.9", patience=2, seed=SEED)
 
-def best_round(errors: list[float], patience: int = PATIENCE) -> int:
-    """1-based round with the lowest error, stopping after ``patience`` rounds without gain."""
-    best, best_m, since = math.inf, 1, 0
-    for m, err in enumerate(errors, start=1):
-        if err < best:
-            best, best_m, since = err, m, 0
-        else:
-            since += 1
-            if since >= patience:
-                break
-    return best_m
 
-
-def fit_boosted(frame: DataFrame):
-    train = frame.where(F.col("split") == "train")
-    full = boosted_regressor(FEATURES, TARGET, MAX_ROUNDS, **BOOST_PARAMS).fit(train)
-    test = full.stages[0].transform(frame.where(F.col("split") == "test"))
-    errors = list(full.stages[-1].evaluateEachIteration(test, "squared"))
-    rounds = best_round(errors)
-    return first_trees(full, rounds), rounds
+def fit_boosted(frame: DataFrame, settings: Boosting = BOOSTING, bins: int | None = None) -> Boosted:
+    """Boosted trees on the training rows, stopped early by the test rows' error."""
+    train, test = (frame.where(F.col("split") == split) for split in ("train", "test"))
+    return boost(train, FEATURES, TARGET, settings, held_out=test, bins=bins)
 
 
 def ride_duration_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees for log duration with early stopping; model, rounds and RMSE saved."""
     frame = _frame(spark, data_dir)
-    model, rounds = fit_boosted(frame)
-    save_model(model, job_dir(spark, "ride_duration_boosted", "model"))
-    out = model.transform(frame).select("id", "split", TARGET, "prediction")
-    write_stage(_rmse(out).withColumn("rounds", F.lit(rounds)),
+    fitted = fit_boosted(frame)
+    save_model(fitted.model, job_dir(spark, "ride_duration_boosted", "model"))
+    out = fitted.model.transform(frame).select("id", "split", TARGET, "prediction")
+    write_stage(_rmse(out).withColumn("rounds", F.lit(fitted.rounds)),
                 job_dir(spark, "ride_duration_boosted", "report"))
     return out
 
@@ -134,9 +122,8 @@ def ride_duration_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features the boosted log-duration model splits on most often."""
     frame = _frame(spark, data_dir)
-    model, _ = fit_boosted(frame)
     path = job_dir(spark, "feature_split_counts", "model")
-    save_model(model, path)
+    save_model(fit_boosted(frame).model, path)
     counts = split_counts(spark, path, FEATURES)
     return counts.orderBy(F.col("n_splits").desc(), F.col("feature")).limit(10)
 
@@ -191,9 +178,8 @@ def ride_duration_study(spark: SparkSession, data_dir: str) -> DataFrame:
     train_mean = frame.where(F.col("split") == "train").agg(F.avg(TARGET)).first()[0]
     scored = {"mean": frame.withColumn("prediction", F.lit(float(train_mean)))}
     scored["linear"] = fit_linear(frame).transform(frame)
-    scored["tree"] = tree_regressor(COORDS, TARGET, max_depth=5, seed=SEED).fit(
-        frame.where(F.col("split") == "train")).transform(frame)
-    boosted, _ = fit_boosted(frame)
+    scored["tree"] = _fit_tree(frame).transform(frame)
+    boosted = fit_boosted(frame).model
     scored["boosted"] = boosted.transform(frame)
     path = job_dir(spark, "ride_duration_study", "boosted_model")
     save_model(boosted, path)
@@ -218,8 +204,8 @@ def class_frame(rides: DataFrame) -> DataFrame:
 
 
 def fit_class_tree(frame: DataFrame):
-    return tree_classifier(COORDS, "duration_bin", max_depth=5, seed=SEED).fit(
-        frame.where(F.col("split") == "train"))
+    train = frame.where(F.col("split") == "train")
+    return tree_classifier(COORDS, "duration_bin", max_depth=5, bins=bins_for(train, COORDS), seed=SEED).fit(train)
 
 
 def ride_class_tree(spark: SparkSession, data_dir: str) -> DataFrame:

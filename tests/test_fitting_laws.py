@@ -8,20 +8,6 @@ import pytest
 from cabcast.operators import diagnostics
 from cabcast.operators._kernels import arima
 from cabcast.operators._kernels.adf import adf_pvalue
-from cabcast.operators.models import boosted_regressor, first_trees
-
-
-def test_boosting_steps_by_the_stated_rate(spark):
-    rows = [(x, y) for x, level in ((0.0, 1.0), (1.0, 3.0), (2.0, 9.0), (3.0, 11.0)) for y in (level - 1, level + 1)]
-    df = spark.createDataFrame(rows, "x double, y double")
-    model = boosted_regressor(["x"], "y", 3, max_depth=1, learning_rate=0.3).fit(df)
-    one, two = ({r["x"]: r["prediction"] for r in first_trees(model, n).transform(df).collect()} for n in (1, 2))
-    assert one == {0.0: 2.0, 1.0: 2.0, 2.0: 10.0, 3.0: 10.0}
-    # The second tree splits off one end, where the mean residual is 1 or -1, a third of that elsewhere.
-    steps = sorted(round(abs(two[x] - one[x]), 6) for x in one)
-    assert steps == [0.1, 0.1, 0.1, 0.3]
-    whole = {r["x"]: r["prediction"] for r in model.transform(df).collect()}
-    assert {r["x"]: r["prediction"] for r in first_trees(model, 3).transform(df).collect()} == pytest.approx(whole)
 
 
 def test_arima_fits_are_stationary_and_invertible():
