@@ -34,9 +34,10 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Toxicity scores of ``docs``, learnt from their labels but for a held-out quarter."""
     restorer = toxicity.Restorer(toxicity.letter_counts(docs))
-    sample = stored(training_sample(docs, labels, "toxic", folds=4, held_out=2), "sample")
-    lexicon = toxicity.learn_lexicon(sample, restorer)
-    return toxicity.toxicity_scores(docs, restorer, lexicon, toxicity.calibrate(sample, restorer, lexicon))
+    sample = training_sample(docs, labels, "toxic", folds=4, held_out=2)
+    sample = stored(toxicity.decoded(sample, restorer, "label"), "sample")
+    lexicon = toxicity.learn_lexicon(sample)
+    return toxicity.toxicity_scores(docs, restorer, lexicon, toxicity.calibrate(sample, lexicon))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import compress
+from itertools import chain, compress, product
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ IMITATES = {
 _DISGUISE = "".join(IMITATES)
 _EDGE = ".,;:!?\"'()[]{}*#%&$|+-_/<>~`=\\"
 #: Marks that imitate no letter part words.
-_GAPS = str.maketrans(dict.fromkeys(set(_EDGE + "\u2013\u2014\u2026\u201c\u201d\u201e\u2018\u2019\u00ab\u00bb") - set(_DISGUISE), " "))
+_GAPS = sorted(set(_EDGE + "\u2013\u2014\u2026\u201c\u201d\u201e\u2018\u2019\u00ab\u00bb") - set(_DISGUISE))
 _SINGLES = re.compile(r"(?<!\S)\S \S(?!\S)")
 _DOUBLED = re.compile(r"([^\W\d_])\1")
 _SYMBOLS = 28  # a to z, any other letter, and everything between words
@@ -51,6 +51,43 @@ _CODES[97:123] = _CODES[65:91] = np.arange(26)
 _CODES[128:] = 26
 
 
+#: Classes of characters that the reading of a gap can depend on: a to z, each disguise, other
+#: digits, other letters, and all others; the space is the last one.
+_CLASSES = [*"abcdefghijklmnopqrstuvwxyz", *IMITATES, "\u0660", "\u00e4", "\u00a7", " "]
+_OTHER_DIGIT, _OTHER_LETTER, _OTHER, _SPACE = range(len(_CLASSES) - 4, len(_CLASSES))
+
+
+_BASE = len(_CLASSES)
+_DIGITS = np.array([char.isdigit() for char in _CLASSES])
+#: The first and the last letter that each class may stand for.
+_READINGS = [np.array([_letter_code(IMITATES.get(char, char)[k]) for char in _CLASSES]) for k in (0, -1)]
+
+
+@lru_cache(maxsize=1)
+def _class_of() -> np.ndarray:
+    """The class of every character up to U+FFFF; those beyond count as U+FFFF."""
+    classes = np.array([_OTHER_DIGIT if c.isdigit() else _OTHER_LETTER if c.isalpha() else _OTHER for c in map(chr, range(1 << 16))])
+    for k, char in enumerate(_CLASSES[:-4]):
+        classes[ord(char)] = k
+    classes[32] = _SPACE
+    return classes
+
+
+@lru_cache(maxsize=1)
+def _parts_words() -> np.ndarray:
+    """Whether each character up to U+FFFF counts as a gap."""
+    parts = np.zeros(1 << 16, bool)
+    parts[[ord(c) for c in _GAPS]] = True
+    return parts
+
+
+def _pieces(text: str) -> list[str]:
+    """What ``text`` consists of between its gaps."""
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    chars = np.where(_parts_words()[np.minimum(chars, 0xFFFF)], np.uint32(32), chars)
+    return chars.tobytes().decode("utf-32-le", "surrogatepass").split()
+
+
 def letter_counts(docs: DataFrame) -> np.ndarray:
     """How often each three successive letters occur in all texts, word edges included."""
 
@@ -84,9 +121,11 @@ class Restorer:
 
     def _prepare(self, cost: np.ndarray, omission: float) -> None:
         self.cost, self.omission, self.table = cost, omission, cost.tolist()
-        self.read = lru_cache(maxsize=100_000)(self._read)
-        self.linked = lru_cache(maxsize=500_000)(self._linked)
-        self.alone = lru_cache(maxsize=500_000)(self._alone)
+        self.read = lru_cache(maxsize=50_000)(self._read)
+        self.alone = lru_cache(maxsize=50_000)(self._alone)
+        self.token = lru_cache(maxsize=100_000)(self._token)
+        # Answers of _may_be_none, -1 for those not needed yet.
+        self.gaps = np.full(_BASE ** 4, -1, np.int8)
 
     def __reduce__(self):
         return _restorer, (self.cost, self.omission)
@@ -126,18 +165,31 @@ class Restorer:
             letters.append(last)
         return " ".join("".join(reversed(letters)).split())
 
-    def _linked(self, left: str, right: str) -> bool:
-        """Whether the gap between words that end and start so may be none.
-
-        With two letters on each side the model needs no more to decide; single ones are
-        left to ``_alone``."""
-        if len(left) == 1 or len(right) == 1 or (left + right).isdigit():
-            return False
-        codes = [[_letter_code(letter) for letter in IMITATES.get(char, char)] for char in left + right]
-        t = self.table
-        joined = min(t[a][b][c] + t[b][c][d] for a in codes[0] for b in codes[1] for c in codes[2] for d in codes[3])
-        parted = min(t[a][b][27] + t[b][27][c] + t[27][c][d] for a in codes[0] for b in codes[1] for c in codes[2] for d in codes[3])
-        return joined + self.omission < parted
+    def _may_be_none(self, around: np.ndarray) -> np.ndarray:
+        """Whether gaps may be none, by the classes of the two characters before and behind each.
+
+        With two letters on each side the model needs no more to decide; single ones are left to
+        ``_alone``."""
+        joined = parted = np.inf
+        for a, b, c, d in product(_READINGS, repeat=4):
+            a, b, c, d = a[around[0]], b[around[1]], c[around[2]], d[around[3]]
+            joined = np.minimum(joined, self.cost[a, b, c] + self.cost[b, c, d])
+            parted = np.minimum(parted, self.cost[a, b, 27] + self.cost[b, 27, c] + self.cost[27, c, d])
+        return (joined + self.omission < parted) & ~_DIGITS[around].all(axis=0) & (around != _SPACE).all(axis=0)
+
+    def _open_gaps(self, pieces: list[str]) -> tuple[list[int], list[int]]:
+        """The numbers of the gaps behind ``pieces`` that may be none, and those of single characters."""
+        text = np.frombuffer(f"  {' '.join(pieces)}  ".encode("utf-32-le", "surrogatepass"), np.uint32)
+        classes = _class_of()[np.minimum(text, 0xFFFF)]
+        spaces = np.flatnonzero(classes == _SPACE)
+        singles, gaps = np.flatnonzero(np.diff(spaces[1:-1]) == 2), spaces[2:-2]
+        keys = ((classes[gaps - 2] * _BASE + classes[gaps - 1]) * _BASE + classes[gaps + 1]) * _BASE + classes[gaps + 2]
+        answers = self.gaps[keys]
+        if (answers < 0).any():
+            new = np.unique(keys[answers < 0])
+            self.gaps[new] = self._may_be_none(np.stack([new // _BASE ** k % _BASE for k in (3, 2, 1, 0)]))
+            answers = self.gaps[keys]
+        return np.flatnonzero(answers).tolist(), singles.tolist()
 
     def _alone(self, left: str, letter: str, right: str) -> tuple[bool, bool]:
         """Whether a single character belongs to the longer word before it, and to that behind."""
@@ -150,8 +202,9 @@ class Restorer:
 
     def _joinable(self, pieces: list[str]) -> Iterator[str]:
         """The stretches of ``pieces`` in which gaps are none, or may be between single characters."""
-        gaps = set(compress(range(len(pieces)), map(self.linked, [p[-2:] for p in pieces], [p[:2] for p in pieces[1:]])))
-        for k in compress(range(len(pieces)), map((1).__eq__, map(len, pieces))):
+        joined, singles = self._open_gaps(pieces)
+        gaps = set(joined)
+        for k in singles:
             before, after = pieces[k - 1] if k else "", pieces[k + 1] if k + 1 < len(pieces) else ""
             joins = (len(before) > 0, len(after) > 0) if len(before) == 1 or len(after) == 1 else self.alone(before[-2:], pieces[k], after[:2])
             gaps.update(compress((k - 1, k), joins))
@@ -181,33 +234,34 @@ class Restorer:
         """The distinct lower-case words of ``text``, as written and disguised ones as read."""
         text = text.lower()
         found = set()
-        for stretch in self._joinable(text.translate(_GAPS).split()):
+        for stretch in self._joinable(_pieces(text)):
             plain = stretch.replace(" ", "")
             if plain.isalpha() and not _SINGLES.search(stretch) and not self._misspelt(plain):
                 found.add(plain)
             elif any(map(str.isalpha, plain)):
                 found.update(self.read(stretch).split())
-        for token in set(text.split()):
-            if not token.isalpha():
-                core = token.strip(_EDGE)
-                if core.isalpha():
-                    # Marks at a word's ends may be letters too: "$tupid".
-                    if token[0] in IMITATES and token[0] != token[-1]:
-                        found.update(self.read(token.rstrip(_EDGE)).split())
-                    token = core
-                else:
-                    token = token.rstrip(_EDGE)
-                    parts = [p for p in re.split(r"[^\w@$!|+€(£]+", token) if p]
-                    for part in parts:
-                        if not part.isdigit():
-                            found.update([part] if part.isalpha() and not self._misspelt(part) else self.read(part).split())
-                    continue
-            if _DOUBLED.search(token) and self._misspelt(token):
-                found.update(self.read(token).split())
-            found.add(token)
+        found.update(chain.from_iterable(map(self.token, set(text.split()))))
         found.discard("")
         return found
 
+    def _token(self, token: str) -> list[str]:
+        """The words that a token without gaps stands for, as written and as read."""
+        found = []
+        if not token.isalpha():
+            core = token.strip(_EDGE)
+            if not core.isalpha():
+                for part in re.split(r"[^\w@$!|+€(£]+", token.rstrip(_EDGE)):
+                    if part and not part.isdigit():
+                        found += [part] if part.isalpha() and not self._misspelt(part) else self._read(part).split()
+                return found
+            # Marks at a word's ends may be letters too: "$tupid".
+            if token[0] in IMITATES and token[0] != token[-1]:
+                found += self._read(token.rstrip(_EDGE)).split()
+            token = core
+        if self._misspelt(token):
+            found += self._read(token).split()
+        return [*found, token]
+
 
 def _restorer(cost: np.ndarray, omission: float) -> Restorer:
     made = Restorer.__new__(Restorer)
@@ -220,37 +274,47 @@ def _entries(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in STEMS if len(word) >= n)]
 
 
-def _uses(sample: DataFrame, restorer: Restorer, only: frozenset[str] | None) -> DataFrame:
+def decoded(docs: DataFrame, restorer: Restorer, kept: str) -> DataFrame:
+    """The column ``kept`` of ``docs``, the ``text`` and the distinct ``words`` read in it."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [sorted(restorer.words(text.as_py() or "")) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(words, pa.list_(pa.string()))], names=[kept, "text", "words"])
+
+    return docs.select(F.col(kept).cast("long").alias(kept), "text").mapInArrow(build, f"{kept} long, text string, words array<string>")
+
+
+def _uses(sample: DataFrame, only: frozenset[str] | None) -> DataFrame:
     """In how many contexts the entries of ``only`` (null: all) are used, by label.
 
     A context is the word before, so that copies of one document count once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries_of = lru_cache(maxsize=100_000)(lambda word: [e for e in _entries(word) if only is None or e in only])
         for batch in batches:
             entries, contexts, labels = [], [], []
-            for text, label in zip(batch.column(0), batch.column(1)):
+            for label, text, read in zip(*batch.columns):
                 words = [w.strip(_EDGE) for w in text.as_py().lower().split()]
-                seen = {(e, before) for before, word in zip(["", *words], words) if word.isalpha()
-                        for e in _entries(word) if only is None or e in only}
-                seen |= {(e, "") for word in restorer.words(text.as_py()).difference(words)
-                         for e in _entries(word) if only is None or e in only}
+                seen = {(e, before) for before, word in set(zip(["", *words], words)) if word.isalpha() for e in entries_of(word)}
+                seen |= {(e, "") for word in set(read.as_py()).difference(words) for e in entries_of(word)}
                 entries += [e for e, _ in seen]
                 contexts += [c for _, c in seen]
                 labels += [label.as_py()] * len(seen)
             yield pa.RecordBatch.from_arrays([pa.array(entries, pa.string()), pa.array(contexts, pa.string()),
                                               pa.array(labels, pa.int32())], names=["entry", "context", "label"])
 
-    return (sample.select("text", "label").mapInArrow(count, "entry string, context string, label int")
+    return (sample.select("label", "text", "words").mapInArrow(count, "entry string, context string, label int")
             .distinct().groupBy("entry", "label").count())
 
 
-def learn_lexicon(sample: DataFrame, restorer: Restorer) -> dict[str, float]:
+def learn_lexicon(sample: DataFrame) -> dict[str, float]:
     """Words and stems with the share of their uses that is toxic, cautiously estimated from
-    a labelled sample."""
+    a decoded, labelled sample."""
     fewest = math.ceil(CONFIDENCE ** 2 * ENTRY / (1 - ENTRY))
     toxic = {r["entry"]: r["count"] for r in
-             _uses(sample.where("label = 1"), restorer, None).where(F.col("count") >= fewest).collect()}
-    clean = {r["entry"]: r["count"] for r in _uses(sample.where("label = 0"), restorer, frozenset(toxic)).collect()}
+             _uses(sample.where("label = 1"), None).where(F.col("count") >= fewest).collect()}
+    clean = {r["entry"]: r["count"] for r in _uses(sample.where("label = 0"), frozenset(toxic)).collect()}
     lexicon = {}
     for entry, hits in toxic.items():
         n = hits + clean.get(entry, 0)
@@ -261,33 +325,48 @@ def learn_lexicon(sample: DataFrame, restorer: Restorer) -> dict[str, float]:
     return lexicon
 
 
-def _evidence(docs: DataFrame, passed: str, restorer: Restorer, lexicon: dict[str, float]) -> DataFrame:
-    """``passed`` (an integer column), how strongly lexicon words speak for toxicity, and the
-    number of distinct words."""
+def _weigher(lexicon: dict[str, float]):
+    """A function of a word: how strongly its lexicon entries speak for toxicity."""
+
+    def weight(word: str) -> float:
+        return -math.log(1 - max((lexicon[e] for e in _entries(word) if e in lexicon), default=0.0))
+
+    return lru_cache(maxsize=100_000)(weight)
+
+
+def _evidence(docs: DataFrame, restorer: Restorer, lexicon: dict[str, float]) -> DataFrame:
+    """``doc_id``, how strongly lexicon words speak for toxicity, and the number of distinct words."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight = _weigher(lexicon)
         for batch in batches:
             evidence, sizes = [], []
             for text in batch.column(1):
-                words, total = restorer.words(text.as_py() or ""), 0.0
-                for word in words:
-                    shares = [lexicon[e] for e in (word, *[word[:n] + "-" for n in STEMS]) if e in lexicon]
-                    if shares:
-                        total -= math.log(1 - max(shares))
-                evidence.append(total)
+                words = restorer.words(text.as_py() or "")
+                evidence.append(math.fsum(map(weight, words)))
                 sizes.append(len(words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(evidence, pa.float64()), pa.array(sizes, pa.float64())],
-                names=[passed, "evidence", "words"])
+                names=["doc_id", "evidence", "words"])
 
-    return docs.select(F.col(passed).cast("long").alias(passed), "text").mapInArrow(
-        build, f"{passed} long, evidence double, words double")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        build, "doc_id long, evidence double, words double")
 
 
-def calibrate(sample: DataFrame, restorer: Restorer, lexicon: dict[str, float]) -> list[float]:
+def calibrate(sample: DataFrame, lexicon: dict[str, float]) -> list[float]:
     """Weights (constant, evidence, log of the word count) that turn evidence into the chance
-    of being toxic: a logistic regression over the bounded sample."""
-    rows = _evidence(sample, "label", restorer, lexicon).toPandas().sort_values(["label", "evidence", "words"])
+    of being toxic: a logistic regression over the bounded, decoded sample."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight = _weigher(lexicon)
+        for batch in batches:
+            words = [w.as_py() for w in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([math.fsum(map(weight, w)) for w in words], pa.float64()),
+                 pa.array(list(map(float, map(len, words))), pa.float64())], names=["label", "evidence", "words"])
+
+    rows = sample.select("label", "words").mapInArrow(build, "label long, evidence double, words double")
+    rows = rows.toPandas().sort_values(["label", "evidence", "words"])
     x = np.c_[np.ones(len(rows)), rows["evidence"], np.log1p(rows["words"])]
     y, weights = rows["label"].to_numpy(float), np.zeros(3)
     for _ in range(50):
@@ -309,4 +388,4 @@ def toxicity_scores(docs: DataFrame, restorer: Restorer, lexicon: dict[str, floa
     """
     constant, evidence, length = weights
     total = F.lit(constant) + evidence * F.col("evidence") + length * F.log1p("words")
-    return _evidence(docs, "doc_id", restorer, lexicon).select("doc_id", (1 / (1 + F.exp(-total))).alias("score"))
+    return _evidence(docs, restorer, lexicon).select("doc_id", (1 / (1 + F.exp(-total))).alias("score"))
