@@ -247,25 +247,22 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [_packed(_hash_set(text.as_py(), width)) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["doc_id", "hashes"])
+            # A text's set is larger than the text, so only a few go into one batch.
+            for start in range(0, batch.num_rows, 64):
+                part = batch.slice(start, 64)
+                sets = [_hash_set(text.as_py(), width).astype(np.int64) for text in part.column(1)]
+                offsets = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets)))],
+                    names=["doc_id", "hashes"])
 
     needed = stored(texts.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
-                    .mapInArrow(build, "doc_id long, hashes binary"), "needed_sets")
-
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = _unpacked(left.as_py()), _unpacked(right.as_py())
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
+                    .mapInArrow(build, "doc_id long, hashes array<long>"), "needed_sets")
     left = needed.select(F.col("doc_id").alias("a"), F.col("hashes").alias("left"))
     right = needed.select(F.col("doc_id").alias("b"), F.col("hashes").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
-        similar, "a long, b long")
+    both, either = F.size(F.array_intersect("left", "right")), F.size("left") + F.size("right")
+    return (pairs.join(left, "a").join(right, "b")
+            .where(100 * both.cast("long") >= percent * (either - both)).select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
