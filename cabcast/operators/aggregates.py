@@ -1,16 +1,16 @@
 """Summary aggregates: profiles, quantiles, five-number summaries, histograms, counts.
 
-Exact quantiles use Spark's ``percentile`` aggregate, which combines value
-counts map-side, so its memory grows with the number of distinct values of a
-group rather than with its rows.  ``approx=True`` switches to
-``percentile_approx`` for very high-cardinality measures.
+Exact quantiles of raw measures come from :func:`value_tally`, a distributed
+selection in which no task holds all values of a key.  Keys with few different
+values, such as a zone's hourly counts, use Spark's ``percentile`` aggregate
+(:func:`quantile_columns`), or ``percentile_approx`` with ``approx=True``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,36 +68,82 @@ def quantile_columns(value: str | Column, probs: Sequence[float], names: Sequenc
     return agg.alias("_q"), [F.col("_q")[i].alias(n) for i, n in enumerate(names)]
 
 
-def five_number_summary(long: DataFrame, keys: Sequence[str], value: str = "value",
-                        approx: bool = False) -> DataFrame:
-    """n, minimum, quartiles (linear interpolation) and maximum per key."""
-    qagg, qcols = quantile_columns(value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], approx)
-    stats = long.groupBy(*keys).agg(F.count(value).alias("n"), F.min(value).alias("minimum"),
-                                    qagg, F.max(value).alias("maximum"))
-    return stats.select(*keys, "n", F.col("minimum").cast("double").alias("minimum"), *qcols,
+def value_tally(long: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
+    """How often each value occurs per key, with the number of smaller values.
+
+    Returns ``keys...``, ``value``, ``n``, ``below`` (rows of the key with smaller values) and
+    ``total`` (rows of the key).  Values are counted before the shuffle and then dealt by range, so
+    a key with very many different values spreads over tasks; where its values start in each range
+    follows from the ranges' totals.  The table is stored, for callers that read it again.
+    """
+    ensure_checkpoint_dir(long.sparkSession)
+    key = F.struct(*keys).alias("_key")
+    counts = (long.where(F.col(value).isNotNull()).groupBy(key, F.col(value).alias("_value"))
+              .agg(F.count("*").alias("n")))
+    dealt = (counts.repartitionByRange("_key", "_value").withColumn("_range", F.spark_partition_id())
+             .checkpoint())
+    in_order = Window.partitionBy("_key").orderBy("_range")
+    ranges = (dealt.groupBy("_key", "_range").agg(F.sum("n").alias("_rows"))
+              .withColumns({"_before": F.sum("_rows").over(in_order) - F.col("_rows"),
+                            "total": F.sum("_rows").over(Window.partitionBy("_key"))}))
+    in_range = Window.partitionBy("_key", "_range").orderBy("_value")
+    below = F.col("_before") + F.sum("n").over(in_range) - F.col("n")
+    return (dealt.join(ranges, ["_key", "_range"])
+            .select("_key.*", F.col("_value").alias(value), "n", below.alias("below"), "total").checkpoint())
+
+
+def exact_quantiles(tally: DataFrame, keys: Sequence[str], probs: Mapping[str, float],
+                    value: str = "value") -> DataFrame:
+    """``n``, minimum, maximum and the named quantiles per key of a :func:`value_tally`.
+
+    A quantile ``p`` is interpolated between the values at the positions around ``p (n - 1)``,
+    counted from 0.
+    """
+    aggs = {"n": F.max("total"), "minimum": F.min(value), "maximum": F.max(value)}
+    for name, p in probs.items():
+        position = F.lit(float(p)) * (F.col("total") - 1)
+        for side, at in (("low", F.floor(position)), ("high", F.ceil(position))):
+            aggs[f"_{name}_{side}"] = F.min(F.when(F.col("below") + F.col("n") > at, F.col(value).cast("double")))
+    stats = tally.groupBy(*keys).agg(*[agg.alias(name) for name, agg in aggs.items()])
+
+    def between(name: str, p: float) -> Column:
+        position = F.lit(float(p)) * (F.col("n") - 1)
+        low, high = F.col(f"_{name}_low"), F.col(f"_{name}_high")
+        part = position - F.floor(position)
+        return F.when(part == 0, low).otherwise((1 - part) * low + part * high).alias(name)
+
+    return stats.select(*keys, "n", F.col("minimum").cast("double").alias("minimum"),
+                        *[between(name, p) for name, p in probs.items()],
                         F.col("maximum").cast("double").alias("maximum"))
 
 
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+
+def five_number_summary(long: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
+    """n, minimum, quartiles (linear interpolation) and maximum per key."""
+    return exact_quantiles(value_tally(long, keys, value), keys, QUARTILES, value)
+
+
 def box_plot_stats(long: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
     """Five-number summary plus 1.5-IQR whiskers and the number of outliers per key.
 
     A value lies outside the whiskers exactly when it lies outside the fences
-    ``q1 - 1.5 iqr`` and ``q3 + 1.5 iqr``, so one pass after the quartiles
-    suffices.  The quartile table (one row per key) is checkpointed, so its
-    size check and both joins read stored rows.
+    ``q1 - 1.5 iqr`` and ``q3 + 1.5 iqr``.  The input is read once; quartiles and
+    whiskers both come from the stored tally of its values.
     """
-    ensure_checkpoint_dir(long.sparkSession)
-    stats = five_number_summary(long, keys, value).checkpoint()
+    tally = value_tally(long, keys, value)
+    stats = exact_quantiles(tally, keys, QUARTILES, value).checkpoint()
     iqr = F.col("q3") - F.col("q1")
     fences = stats.select(*keys, (F.col("q1") - 1.5 * iqr).alias("_lo"),
                           (F.col("q3") + 1.5 * iqr).alias("_hi"))
     if stats.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
         fences = F.broadcast(fences)
     v = F.col(value)
-    whiskers = long.join(fences, list(keys)).groupBy(*keys).agg(
+    whiskers = tally.join(fences, list(keys)).groupBy(*keys).agg(
         F.min(F.when(v >= F.col("_lo"), v)).cast("double").alias("low_whisker"),
         F.max(F.when(v <= F.col("_hi"), v)).cast("double").alias("high_whisker"),
-        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("n_outliers"))
+        F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col("n"))).alias("n_outliers"))
     return stats.join(whiskers, list(keys), "left").select(
         *keys, "n", "minimum", "q1", "median", "q3", "maximum", "low_whisker", "high_whisker",
         F.coalesce("n_outliers", F.lit(0)).cast("long").alias("n_outliers"))

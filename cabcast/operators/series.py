@@ -1,16 +1,18 @@
 """Per-series window operators: shifts, differences, rolling and weighted means.
 
 Every operator takes the series keys and an order column and partitions by the
-keys, so rows never mix across series and each window task holds one series.
+keys, so rows never mix across series.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabcast.operators.prepare import ntz
 
@@ -49,26 +51,36 @@ def rolling_mean_std(df: DataFrame, keys: Sequence[str], order: str, col: str, w
                            std_name: F.when(full, F.stddev_samp(x).over(w))})
 
 
-def ewma_horizon(span: float, tol: float = 1e-12) -> int:
-    """Rows after which the weights of an EWMA with this span fall below ``tol``."""
-    decay = 1.0 - 2.0 / (span + 1.0)
-    return int(math.ceil(math.log(tol) / math.log(decay))) if decay > 0 else 1
-
-
 def ewma(df: DataFrame, keys: Sequence[str], order: str, col: str, span: float,
          name: str = "ewma") -> DataFrame:
-    """Adjusted exponentially weighted mean, ``alpha = 2 / (span + 1)``.
+    """Adjusted exponentially weighted mean over all rows so far, ``alpha = 2 / (span + 1)``.
 
-    ``sum_j (1-alpha)^j x[t-j] / sum_j (1-alpha)^j`` over the rows so far, cut
-    where the weights fall below 1e-12 of the newest one.
+    ``sum_j (1-alpha)^j x[t-j] / sum_j (1-alpha)^j``; NULL values are skipped, keys must not be
+    NULL.  Series are sorted
+    within partitions and read once in blocks: the mean and the weight of all earlier rows are
+    handed from block to block, so a series may be longer than memory.
     """
     decay = 1.0 - 2.0 / (span + 1.0)
-    w = _w(keys, order).rowsBetween(-ewma_horizon(span), 0)
-    hist = F.collect_list(F.col(col).cast("double")).over(w)
-    acc = F.aggregate(hist, F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den")),
-                      lambda a, x: F.struct((a["num"] * decay + x).alias("num"),
-                                            (a["den"] * decay + 1.0).alias("den")))
-    return df.withColumn(name, acc["num"] / acc["den"])
+    schema = T.StructType([*df.schema.fields, T.StructField(name, T.DoubleType())])
+
+    def scan(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        series, mean, weight = None, 0.0, 0.0
+        for block in blocks:
+            means = np.full(len(block), np.nan)
+            for key, rows in block.groupby(list(keys), sort=False, dropna=False).indices.items():
+                if key != series:
+                    series, mean, weight = key, 0.0, 0.0
+                values = pd.Series(block[col].to_numpy(dtype=float, na_value=np.nan)[rows])
+                fade = decay ** values.notna().cumsum().to_numpy()
+                here = (1.0 - fade) / (1.0 - decay)
+                local = values.ewm(alpha=1.0 - decay, adjust=True, ignore_na=True).mean().fillna(0.0).to_numpy()
+                with np.errstate(invalid="ignore"):
+                    means[rows] = (here * local + weight * fade * mean) / (here + weight * fade)
+                weight = here[-1] + weight * fade[-1]
+                mean = means[rows[-1]] if weight else 0.0
+            yield block.assign(**{name: means})
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, order).mapInPandas(scan, schema)
 
 
 def cumulative_sum(df: DataFrame, keys: Sequence[str], order: str, col: str,
@@ -113,8 +125,3 @@ def daily_counts(df: DataFrame, key: str, ts: str, counted: str, start: str, end
     counts = rows.groupBy(key, F.to_date(ts).alias("day")).agg(F.count(counted).alias(name))
     return axis.join(counts, [key, "day"], "left").withColumn(
         name, F.coalesce(F.col(name), F.lit(0)).cast("long"))
-
-
-def position(keys: Sequence[str], order: str) -> Column:
-    """1-based position of a row within its series."""
-    return F.row_number().over(_w(keys, order))

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from cabcast.operators.aggregates import box_plot_stats
 from cabcast.operators.boosting import Boosting, boost
 from cabcast.operators.evaluate import compare_models, finish_comparison
-from cabcast.operators.models import bins_for, load_model, save_model, tree_regressor
+from cabcast.operators.models import LinearModel, bins_for, load_model, save_model, tree_regressor
 from cabcast.plans.demand_features import (
     LAG_OFFSETS, LAG_VALUES, PANEL_KEYS, PANEL_MEASURES, TARGET, _panel_all_hours, build_lags,
+    scale_panel_features,
 )
 from cabcast.plans.forecast_scoring import scored_rows
 from cabcast.session import ensure_checkpoint_dir, job_dir
@@ -82,10 +83,21 @@ def train_boosted_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir, "train_boosted_demand", fit_boosting)
 
 
+def train_linear_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares of next hour's trips on the scaled panel; model, errors and box plots saved."""
+    table = scale_panel_features(spark, data_dir).where(F.col("split").isin("train", "valid"))
+    model = LinearModel.fit(table.where(F.col("split") == "train"), PANEL_MEASURES, TARGET)
+    model.save(spark, artefact_dir(spark, "train_linear_demand", data_dir, "model"))
+    scored = write_stage(model.transform(table).select(*PANEL_KEYS, TARGET, "prediction"),
+                         job_dir(spark, "train_linear_demand", "predictions"))
+    _reports(spark, "train_linear_demand", scored)
+    return scored
+
+
 SAVED_MODELS = {"tree": "train_tree_demand", "boosting": "train_boosted_demand"}
 
 
-def _saved_model(spark: SparkSession, data_dir: str, job: str) -> PipelineModel:
+def saved_model(spark: SparkSession, data_dir: str, job: str) -> PipelineModel:
     path = artefact_dir(spark, job, data_dir, "model")
     if not path_exists(spark, path + "/metadata"):
         {"train_tree_demand": train_tree_demand,
@@ -93,6 +105,24 @@ def _saved_model(spark: SparkSession, data_dir: str, job: str) -> PipelineModel:
     return load_model(path)
 
 
+def test_split_zone_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the saved tree and boosting models on the test split per zone, beside those of
+    always predicting the training mean; the scored rows are written too."""
+    ensure_checkpoint_dir(spark)
+    lags = build_lags(_panel_all_hours(spark, data_dir), "past")
+    mean = lags.where(F.col("split") == "train").agg(F.avg(TARGET)).first()[0]
+    scored, models = lags.where(F.col("split") == "test"), ["mean", *SAVED_MODELS]
+    for name, job in SAVED_MODELS.items():
+        scored = saved_model(spark, data_dir, job).transform(scored).withColumnRenamed("prediction", name).drop("features")
+    scored = write_stage(scored.select(*PANEL_KEYS, TARGET, F.lit(mean).cast("double").alias("mean"), *SAVED_MODELS),
+                         job_dir(spark, "test_split_zone_report", "scored"))
+    errors = []
+    for name in models:
+        e = F.col(name) - F.col(TARGET)
+        errors += [F.sqrt(F.avg(e * e)).alias(f"{name}_rmse"), F.avg(F.abs(e)).alias(f"{name}_mae")]
+    return scored.groupBy(ZONE).agg(F.count("*").alias("n_test"), F.avg(TARGET).alias("actual_mean"), *errors)
+
+
 def demand_results_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved tree and boosting models and stored ARIMA runs on train and validation error.
 
@@ -103,7 +133,7 @@ def demand_results_report(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = table.select(*PANEL_KEYS, TARGET)
     features = table
     for name, job in SAVED_MODELS.items():
-        model = _saved_model(spark, data_dir, job)
+        model = saved_model(spark, data_dir, job)
         features = model.transform(features).withColumnRenamed("prediction", name) \
             .drop("features")
     scored = features.select(*PANEL_KEYS, TARGET, *SAVED_MODELS)

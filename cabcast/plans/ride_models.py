@@ -10,19 +10,25 @@ pickup and drop-off points.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import replace
+from multiprocessing.pool import ThreadPool
 
+import numpy as np
+import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabcast.functions.calendar import parse_datetime_text
 from cabcast.functions.numeric import haversine_km
 from cabcast.operators.boosting import Boosted, Boosting, boost
 from cabcast.operators.encoders import dummy_encode
 from cabcast.operators.evaluate import accuracy, classification_report, confusion_matrix
 from cabcast.operators.models import (
-    LinearModel, bins_for, gram_matrices, kmeans, leaf_id_column, save_model, split_counts, tree_classifier,
-    tree_nodes, tree_regressor,
+    LinearModel, bins_for, gram_matrices, kmeans, leaf_id_column, load_model, save_model, split_counts,
+    tree_classifier, tree_nodes, tree_regressor,
 )
 from cabcast.operators.prepare import stack_points, top_bottom_k
 from cabcast.operators.ranking import contiguous_row_index
@@ -32,7 +38,7 @@ from cabcast.plans.rides import (
     stratified_rides,
 )
 from cabcast.session import ensure_checkpoint_dir, job_dir
-from cabcast.sources.stages import write_stage
+from cabcast.sources.stages import artefact_dir, path_exists, write_stage
 from cabcast.sources.tables import read_table
 
 TARGET = "log_trip_duration"
@@ -119,6 +125,39 @@ def ride_duration_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+# The study's grid: depth-6 trees, at most 50 rounds, 10 rounds of patience.
+TUNING_RATES = (0.1, 0.3)
+TUNING_LEAVES = (20, 25, 30)
+TUNING = replace(BOOSTING, rounds=50, max_depth=6, patience=10)
+
+
+def tune_ride_duration_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the boosted duration model for each learning rate and leaf size.
+
+    The models are fitted side by side on one stored table and one split; the best one is saved.
+    """
+    frame = _frame(spark, data_dir)
+    bins = bins_for(frame, FEATURES)
+    grid = [(rate, rows) for rate in TUNING_RATES for rows in TUNING_LEAVES]
+
+    def fit(choice: tuple[float, int]) -> Boosted:
+        return fit_boosted(frame, replace(TUNING, learning_rate=choice[0], min_rows=choice[1]), bins)
+
+    with ThreadPool(3) as pool:
+        fitted = pool.map(inheritable_thread_target(fit), grid)
+    rows = []
+    for (rate, leaf), found in zip(grid, fitted):
+        errors = {r["split"]: r["rmse"] for r in found.model.transform(frame).groupBy("split").agg(
+            F.sqrt(F.avg((F.col("prediction") - F.col(TARGET)) ** 2)).alias("rmse")).collect()}
+        rows.append((rate, leaf, found.rounds, errors.get("train"), errors.get("test")))
+    # The grid is in order of preference, so the first of equal errors counts.
+    best = min(range(len(rows)), key=lambda i: rows[i][-1])
+    save_model(fitted[best].model, job_dir(spark, "tune_ride_duration_boosting", "model"))
+    return spark.createDataFrame([(*row, i == best) for i, row in enumerate(rows)],
+                                 "learning_rate double, min_leaf_rows int, rounds_kept int, train_rmse double, "
+                                 "test_rmse double, is_best boolean")
+
+
 def feature_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features the boosted log-duration model splits on most often."""
     frame = _frame(spark, data_dir)
@@ -282,49 +321,137 @@ def endpoint_points(rides: DataFrame) -> DataFrame:
     return stack_points(rides, "id", ENDPOINTS).na.drop(subset=POINT)
 
 
-def cluster_ride_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """K-means (k = 100) on all ride endpoints; each ride's pickup and drop-off cluster.
-
-    The centre table and the fitted model are written beside the result.
-    """
+def endpoint_clusters(spark: SparkSession, data_dir: str, refit: bool = False) -> PipelineModel:
+    """The k-means model (k = 100) of all ride endpoints of this input: the saved one, or one
+    fitted and saved now, with its centre table beside it."""
+    path = artefact_dir(spark, "ride_clusters", data_dir)
+    if not refit and path_exists(spark, f"{path}/centres/_SUCCESS"):
+        return load_model(f"{path}/model")
     ensure_checkpoint_dir(spark)
-    rides = read_table(spark, data_dir, "rides")
-    points = endpoint_points(rides).checkpoint()
+    points = endpoint_points(read_table(spark, data_dir, "rides")).checkpoint()
     model = kmeans(POINT, k=100, seed=SEED, tol=1e-9).fit(points)
-    save_model(model, job_dir(spark, "cluster_ride_endpoints", "model"))
+    save_model(model, f"{path}/model")
+    write_stage(cluster_centres(spark, model), f"{path}/centres")
+    return model
+
+
+def cluster_centres(spark: SparkSession, model: PipelineModel) -> DataFrame:
     centres = [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.stages[-1].clusterCenters())]
-    write_stage(spark.createDataFrame(centres, "cluster int, longitude double, latitude double"),
-                job_dir(spark, "cluster_ride_endpoints", "centres"))
-    out = rides.select("id", *COORDS)
+    return spark.createDataFrame(centres, "cluster int, longitude double, latitude double")
+
+
+def label_endpoints(rides: DataFrame, model: PipelineModel) -> DataFrame:
+    """``rides`` with ``pickup_cluster`` and ``dropoff_cluster``, NULL for points with a NULL or
+    NaN coordinate."""
+    columns, out = rides.columns, rides
     for role, (x, y) in ENDPOINTS.items():
-        labelled = model.transform(out.withColumns({"longitude": F.col(x), "latitude": F.col(y)}))
-        known = F.col(x).isNotNull() & F.col(y).isNotNull()
-        out = labelled.withColumn(f"{role}_cluster", F.when(known, F.col("cluster").cast("int"))) \
-            .drop("features", "cluster", "longitude", "latitude")
-    return out.select("id", "pickup_cluster", "dropoff_cluster")
+        known = ~(F.isnull(x) | F.isnull(y) | F.isnan(x) | F.isnan(y))
+        # Any number will do for unknown points: their label is discarded.
+        placed = out.withColumns({"longitude": F.when(known, F.col(x)).otherwise(0.0),
+                                  "latitude": F.when(known, F.col(y)).otherwise(0.0)})
+        columns = [*columns, f"{role}_cluster"]
+        out = model.transform(placed).withColumn(
+            f"{role}_cluster", F.when(known, F.col("cluster").cast("int"))).select(*columns)
+    return out
+
+
+def cluster_ride_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means (k = 100) on all ride endpoints; each ride's pickup and drop-off cluster.
+
+    The centre table and the fitted model are saved for this input, so that other jobs and new
+    rides get the same labels.
+    """
+    model = endpoint_clusters(spark, data_dir, refit=True)
+    return label_endpoints(read_table(spark, data_dir, "rides").select("id", *COORDS), model) \
+        .select("id", "pickup_cluster", "dropoff_cluster")
+
+
+def cluster_feature_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides with the clusters of their endpoints as features, beside the fields that the duration
+    models use; a model table with an indicator column per cluster is written too."""
+    rides = parsed_rides(read_table(spark, data_dir, "rides"))
+    labelled = label_endpoints(rides, endpoint_clusters(spark, data_dir)).select(
+        "id", "vendor_id", "passenger_count", "store_and_fwd_flag", "Month", "Hour", "dayofweek",
+        "pickup_cluster", "dropoff_cluster", TARGET)
+    enriched = write_stage(labelled, job_dir(spark, "cluster_feature_enrichment", "rides"))
+    indicators = [F.coalesce((F.col(f"{role}_cluster") == k).cast("int"), F.lit(0)).alias(f"{letter}_{k}")
+                  for role, letter in (("pickup", "p"), ("dropoff", "d")) for k in range(100)]
+    write_stage(enriched.select("*", *indicators), job_dir(spark, "cluster_feature_enrichment", "model_table"))
+    return enriched
+
+
+def district_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides per pickup district and day, districts being the clusters of ride endpoints; days
+    without rides in a district are 0."""
+    model = endpoint_clusters(spark, data_dir)
+    known = ~(F.isnan("pickup_longitude") | F.isnan("pickup_latitude"))
+    rides = (read_table(spark, data_dir, "rides").where(known)
+             .withColumn("day", F.to_date(parse_datetime_text("pickup_datetime"))).where("day is not null"))
+    counts = (label_endpoints(rides, model).groupBy(F.col("pickup_cluster").alias("district"), "day")
+              .agg(F.count("*").alias("rides")).checkpoint())
+    centres = cluster_centres(spark, model).withColumnRenamed("cluster", "district")
+    # One row per district and day at most: two small tables.
+    axis = centres.crossJoin(counts.select("day").distinct())
+    return axis.join(counts, ["district", "day"], "left").fillna(0, ["rides"]) \
+        .select("district", "longitude", "latitude", "day", "rides")
 
 
 SWEEP_KS = range(2, 30)
+# Points in the silhouette sample, and those compared with all others at once.
 SILHOUETTE_SAMPLE = 30000
+SILHOUETTE_BLOCK = 100
+
+
+def silhouettes(points: DataFrame, labels: list[str], size: int = SILHOUETTE_SAMPLE) -> dict[str, float]:
+    """The mean silhouette of each clustering in ``labels`` over ``size`` of the points.
+
+    The sample holds the points with the smallest hashes, the same for any partitioning; it is
+    small enough to send to every task, and each task compares a block of it with the whole.
+    A point alone in its cluster counts as 0.
+    """
+    spark = points.sparkSession
+    sample = points.orderBy(F.xxhash64("id", *POINT), *POINT).limit(size).select(*POINT, *labels).toPandas()
+    sent = spark.sparkContext.broadcast((sample[POINT].to_numpy(float), sample[labels].to_numpy(int)))
+
+    def compare(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        where, clusters = sent.value
+        for start in (int(s) for block in blocks for s in block["id"]):
+            rows = slice(start, start + SILHOUETTE_BLOCK)
+            apart = np.sqrt(((where[rows, None] - where[None]) ** 2).sum(axis=2))
+            totals = []
+            for own in clusters.T:
+                sizes = np.bincount(own)
+                sums = apart @ np.eye(len(sizes))[own]
+                mine = np.arange(len(sums)), own[rows]
+                inside = sums[mine] / np.maximum(sizes[own[rows]] - 1, 1)
+                with np.errstate(invalid="ignore", divide="ignore"):
+                    outside = sums / sizes
+                outside[:, sizes == 0] = np.inf
+                outside[mine] = np.inf
+                nearest = outside.min(axis=1)
+                widest = np.maximum(inside, nearest)
+                good = (sizes[own[rows]] > 1) & (widest > 0) & np.isfinite(nearest)
+                totals.append(float(((nearest - inside)[good] / widest[good]).sum()))
+            yield pd.DataFrame({"clustering": range(len(totals)), "total": totals})
+
+    starts = spark.range(0, len(sample), SILHOUETTE_BLOCK,
+                         numPartitions=max(1, min(len(sample) // SILHOUETTE_BLOCK, 60)))
+    found = starts.mapInPandas(compare, "clustering int, total double").groupBy("clustering").agg(F.sum("total").alias("total"))
+    return {labels[r["clustering"]]: r["total"] / len(sample) for r in found.collect()}
 
 
 def cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inertia and silhouette of k-means on ride endpoints for k = 2..29.
+    """Inertia and silhouette (Euclidean) of k-means on ride endpoints for k = 2..29.
 
-    The silhouette uses squared Euclidean distances (Spark's evaluator, linear
-    in the number of points) on a seeded sample of about 30,000 points.
+    Inertia covers all points, the silhouette 30,000 of them.
     """
     ensure_checkpoint_dir(spark)
     points = endpoint_points(read_table(spark, data_dir, "rides")).checkpoint()
-    n = points.count()
-    fraction = min(1.0, SILHOUETTE_SAMPLE / max(n, 1))
-    sample = points.sample(fraction=fraction, seed=SEED) if fraction < 1.0 else points
-    evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="cluster",
-                                    distanceMeasure="squaredEuclidean")
-    rows = []
+    labelled, inertia = points, {}
     for k in SWEEP_KS:
-        model = kmeans(POINT, k=k, seed=SEED).fit(points)
-        inertia = float(model.stages[-1].summary.trainingCost)
-        silhouette = float(evaluator.evaluate(model.transform(sample)))
-        rows.append((k, inertia, silhouette))
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
+        model = kmeans(POINT, k=k, seed=SEED, tol=1e-6).fit(points)
+        inertia[k] = float(model.stages[-1].summary.trainingCost)
+        labelled = model.transform(labelled).drop("features").withColumnRenamed("cluster", f"k{k}")
+    scores = silhouettes(labelled, [f"k{k}" for k in SWEEP_KS])
+    return spark.createDataFrame([(k, inertia[k], scores.get(f"k{k}")) for k in SWEEP_KS],
+                                 "k int, inertia double, silhouette double")
