@@ -86,9 +86,10 @@ def value_tally(long: DataFrame, keys: Sequence[str], value: str = "value") -> D
     ranges = (dealt.groupBy("_key", "_range").agg(F.sum("n").alias("_rows"))
               .withColumns({"_before": F.sum("_rows").over(in_order) - F.col("_rows"),
                             "total": F.sum("_rows").over(Window.partitionBy("_key"))}))
-    in_range = Window.partitionBy("_key", "_range").orderBy("_value")
-    below = F.col("_before") + F.sum("n").over(in_range) - F.col("n")
-    return (dealt.join(ranges, ["_key", "_range"])
+    # One column for both, or Spark would be content to bring all ranges of a key together.
+    part = F.struct("_key", "_range").alias("_part")
+    below = F.col("_before") + F.sum("n").over(Window.partitionBy("_part").orderBy("_value")) - F.col("n")
+    return (dealt.withColumn("_part", part).join(ranges.select(part, "_before", "total"), "_part")
             .select("_key.*", F.col("_value").alias(value), "n", below.alias("below"), "total").checkpoint())
 
 
