@@ -88,7 +88,7 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, str | Sequence[str]]
 
     ``templates`` has one or more texts for each licence (null: ``common_licenses``).
     ``license_from`` is the file's own path, or that of the licence file (named LICENSE,
-    LICENCE or COPYING, with any ending) in the nearest ancestor directory.  Files without
+    LICENCE or COPYING in any case, with any ending such as .txt or -MIT) in the nearest ancestor directory.  Files without
     either have nulls, and so have null and empty texts in a tree without licence files.
     Several notices in one file: the most similar counts, then the first by name.  Words that
     no template has weigh as much as the templates' rarest.  Rows without a path inherit
@@ -137,7 +137,7 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, str | Sequence[str]]
 
     own = stored(files.select("path", "text").mapInArrow(scan, "path string, license string, similarity double"), "own_licenses")
     folder = F.regexp_replace("path", "[^/]*$", "")
-    given = small(stored(own.where("license is not null").where(F.col("path").rlike(r"(^|/)(LICENSE|LICENCE|COPYING)([.][^/]*)?$"))
+    given = small(stored(own.where("license is not null").where(F.col("path").rlike(r"(?i)(^|/)(LICENSE|LICENCE|COPYING)([.-][^/]*)?$"))
                          .withColumn("folder", folder).groupBy("folder")
                          .agg(F.min(F.struct("path", "license", "similarity")).alias("given")), "folder_licenses"))
     # Every ancestor folder of a file: its path up to each slash, and the root.

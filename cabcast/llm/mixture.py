@@ -63,21 +63,22 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tupl
 
 
 def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple[str, ...], float],
-                share: float = 0.5, epochs: int = 4, seed: int = 1) -> DataFrame:
+                share: float = 1.0, epochs: int = 4, seed: int = 1) -> DataFrame:
     """The documents of a mixture, with ``copies``, how often each is read.
 
     ``levels`` names the tree's levels, root first, and how each follows from a document.  The
-    budget is ``share`` of all white-space separated words; a source is read at most
-    ``epochs`` times.  All columns are kept (``copies`` replaces one of that name).  Documents
+    budget is ``share`` of all white-space separated words, so that by default documents are
+    left out only where the weights demand it; a source is read at most ``epochs`` times.  All columns are kept (``copies`` replaces one of that name).  Documents
     without words have no part in the budget and are read once if their source is read to the
     end, else according to their place in its order.  A null level is a source of its own;
     repeated rows are read alike; an empty table gives no rows.
     """
     names = list(levels)
     keys = [f"mix_{k}" for k in range(len(names))]
-    tagged = docs.drop("copies")
-    for key, name in zip(keys, names):
-        tagged = tagged.withColumn(key, levels[name])
+    # The document's own columns stay in one, whatever their names.
+    passed = [c for c in docs.columns if c != "copies"]
+    tagged = docs.select(F.struct(*[F.col(f"`{c}`") for c in passed]).alias("document"), "doc_id", "text",
+                         *[levels[name].alias(key) for key, name in zip(keys, names)])
     text = F.trim(F.coalesce(F.col("text"), F.lit("")))
     own = F.xxhash64("doc_id", "text")
     sizes = stored(tagged.select(*keys, own.alias("own"), F.when(text == "", 0).otherwise(F.size(F.split(text, r"\s+"))).alias("words")),
@@ -118,4 +119,4 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
     # Without an end, the budget is a whole number of epochs, or it covers the whole order.
     read_again &= F.col("part").isNotNull()
     return (tagged.join(plan, same_leaf).withColumn("copies", (F.col("whole") + F.when(read_again, 1).otherwise(0)).cast("int"))
-            .where("copies > 0").select(*[c for c in docs.columns if c != "copies"], "copies"))
+            .where("copies > 0").select("document.*", "copies"))

@@ -69,7 +69,7 @@ MIXTURE_WEIGHTS = {("long",): 2.0, ("long", "en"): 2.0, ("short", "en"): 2.0}
 
 
 def mixture_of(docs: DataFrame) -> DataFrame:
-    """Half of the corpus by words, balanced over forms, their languages and their sources."""
+    """As many words as the corpus has, balanced over forms, their languages and their sources."""
     form = F.when(F.char_length("text") >= LONG_FORM, "long").otherwise("short")
     return mix_sources(docs, {"form": form, "language": F.col("lang"), "source": F.col("source")}, MIXTURE_WEIGHTS)
 
