@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["trips", "zones", "weather", "rides", "forecasts"]
+TABLES = ["trips", "zones", "weather", "rides", "forecasts", "documents"]
 
 
 def data_root() -> str:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from cabcast.plans import daily_series, demand_features, forecast_scoring, profiling, rides
+from cabcast.plans import daily_series, demand_features, forecast_scoring, profiling, rides, trip_checks
 from cabcast.plans import daily_series_sql, demand_features_sql, forecast_scoring_sql
-from cabcast.plans import profiling_sql, rides_sql
+from cabcast.plans import profiling_sql, rides_sql, trip_checks_sql
 from oracle import compare
 
 MODULES = [
@@ -15,6 +15,7 @@ MODULES = [
     (forecast_scoring, forecast_scoring_sql),
     (daily_series, daily_series_sql),
     (rides, rides_sql),
+    (trip_checks, trip_checks_sql),
 ]
 
 CASES = [(job, sql, name.removesuffix("_SQL").lower())
