@@ -358,10 +358,11 @@ def label_endpoints(rides: DataFrame, model: PipelineModel) -> DataFrame:
 def cluster_ride_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means (k = 100) on all ride endpoints; each ride's pickup and drop-off cluster.
 
-    The centre table and the fitted model are saved for this input, so that other jobs and new
-    rides get the same labels.
+    The centre table is written beside the result.  The fitted model is saved for this input, so that
+    other jobs and new rides get the same labels.
     """
     model = endpoint_clusters(spark, data_dir, refit=True)
+    write_stage(cluster_centres(spark, model), job_dir(spark, "cluster_ride_endpoints", "centres"))
     return label_endpoints(read_table(spark, data_dir, "rides").select("id", *COORDS), model) \
         .select("id", "pickup_cluster", "dropoff_cluster")
 
