@@ -47,7 +47,7 @@ def _score(model: PipelineModel, table: DataFrame) -> DataFrame:
     return model.transform(table).select(*PANEL_KEYS, TARGET, "prediction")
 
 
-def _reports(spark: SparkSession, job: str, scored: DataFrame) -> None:
+def save_reports(spark: SparkSession, job: str, scored: DataFrame) -> None:
     metrics = compare_models(scored, TARGET, ["prediction"])
     write_stage(metrics, job_dir(spark, job, "metrics"))
     long = scored.select("split", F.inline(F.array(
@@ -56,8 +56,8 @@ def _reports(spark: SparkSession, job: str, scored: DataFrame) -> None:
     write_stage(box_plot_stats(long, ["split", "series"]), job_dir(spark, job, "box_plot"))
 
 
-def fit_tree(train: DataFrame) -> PipelineModel:
-    return tree_regressor(FEATURES, TARGET, bins=bins_for(train, FEATURES), **TREE_PARAMS).fit(train)
+def fit_tree(train: DataFrame, target: str = TARGET) -> PipelineModel:
+    return tree_regressor(FEATURES, target, bins=bins_for(train, FEATURES), **TREE_PARAMS).fit(train)
 
 
 def fit_boosting(train: DataFrame) -> PipelineModel:
@@ -69,7 +69,7 @@ def _train(spark: SparkSession, data_dir: str, job: str, fit: Callable[[DataFram
     model = fit(table.where(F.col("split") == "train"))
     save_model(model, artefact_dir(spark, job, data_dir, "model"))
     scored = write_stage(_score(model, table), job_dir(spark, job, "predictions"))
-    _reports(spark, job, scored)
+    save_reports(spark, job, scored)
     return scored
 
 
@@ -90,7 +90,7 @@ def train_linear_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     model.save(spark, artefact_dir(spark, "train_linear_demand", data_dir, "model"))
     scored = write_stage(model.transform(table).select(*PANEL_KEYS, TARGET, "prediction"),
                          job_dir(spark, "train_linear_demand", "predictions"))
-    _reports(spark, "train_linear_demand", scored)
+    save_reports(spark, "train_linear_demand", scored)
     return scored
 
 
