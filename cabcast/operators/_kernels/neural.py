@@ -1,258 +1,119 @@
-"""Small neural forecasters in NumPy, trained per series inside Spark tasks.
+"""Small networks for one-step forecasts, one per series and many side by side.
 
-* A 50-50-1 ReLU network (Glorot-uniform weights, zero biases).
-* A 50-unit LSTM over a single time step, so the recurrent weights never act
-  and the forget gate multiplies a zero state; only the input, candidate and
-  output gates matter.
-
-Both minimise squared error with Adam (rate 0.001, beta 0.9 / 0.999, eps 1e-7),
-shuffle each epoch with a seeded generator and train for a fixed number of
-epochs.  Gradients are written out by hand.
+``mlp`` has two layers of 50 ReLU units; ``lstm`` has 50 LSTM units that see a single time step,
+so that only the input, candidate and output gates matter.  Both minimise squared error with Adam
+over a fixed number of shuffled epochs.  Every array has a leading axis for the series.
 """
 
 from __future__ import annotations
 
-import numpy as np
-
-
-class Adam:
-    def __init__(self, params: dict[str, np.ndarray], lr: float = 1e-3, b1: float = 0.9,
-                 b2: float = 0.999, eps: float = 1e-7):
-        self.p, self.lr, self.b1, self.b2, self.eps = params, lr, b1, b2, eps
-        self.m = {k: np.zeros_like(v) for k, v in params.items()}
-        self.v = {k: np.zeros_like(v) for k, v in params.items()}
-        self.t = 0
-
-    def step(self, grads: dict[str, np.ndarray]) -> None:
-        self.t += 1
-        lr_t = self.lr * np.sqrt(1 - self.b2 ** self.t) / (1 - self.b1 ** self.t)
-        for k, g in grads.items():
-            self.m[k] = self.b1 * self.m[k] + (1 - self.b1) * g
-            self.v[k] = self.b2 * self.v[k] + (1 - self.b2) * g * g
-            self.p[k] -= lr_t * self.m[k] / (np.sqrt(self.v[k]) + self.eps)
-
-
-def _glorot(rng: np.random.Generator, fan_in: int, fan_out: int) -> np.ndarray:
-    limit = np.sqrt(6.0 / (fan_in + fan_out))
-    return rng.uniform(-limit, limit, size=(fan_in, fan_out))
+from collections.abc import Iterator
 
+import numpy as np
 
-def train_mlp(x: np.ndarray, y: np.ndarray, hidden: tuple[int, int] = (50, 50), epochs: int = 20,
-              batch: int = 16, lr: float = 1e-3, seed: int = 0) -> dict[str, np.ndarray]:
-    """Fit ``y ~ MLP(x)``; x is (n, look_back), y is (n,)."""
-    rng = np.random.default_rng(seed)
-    h1, h2 = hidden
-    p = {"W1": _glorot(rng, x.shape[1], h1), "b1": np.zeros(h1),
-         "W2": _glorot(rng, h1, h2), "b2": np.zeros(h2),
-         "W3": _glorot(rng, h2, 1), "b3": np.zeros(1)}
-    opt = Adam(p, lr)
-    n = len(x)
-    for _ in range(epochs):
-        order = rng.permutation(n)
-        for start in range(0, n, batch):
-            idx = order[start:start + batch]
-            xb, yb = x[idx], y[idx]
-            z1 = xb @ p["W1"] + p["b1"]; a1 = np.maximum(z1, 0)
-            z2 = a1 @ p["W2"] + p["b2"]; a2 = np.maximum(z2, 0)
-            out = (a2 @ p["W3"] + p["b3"])[:, 0]
-            d_out = (2.0 / len(idx)) * (out - yb)[:, None]
-            g3 = a2.T @ d_out
-            d2 = (d_out @ p["W3"].T) * (z2 > 0)
-            g2 = a1.T @ d2
-            d1 = (d2 @ p["W2"].T) * (z1 > 0)
-            g1 = xb.T @ d1
-            opt.step({"W1": g1, "b1": d1.sum(0), "W2": g2, "b2": d2.sum(0),
-                      "W3": g3, "b3": d_out.sum(0)})
-    return p
+UNITS = 50
+BATCH = {"mlp": 16, "lstm": 1}
+RATE, FADE_MEAN, FADE_SQUARE, EPSILON = 0.001, 0.9, 0.999, 1e-7
 
 
-def predict_mlp(p: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
-    a1 = np.maximum(x @ p["W1"] + p["b1"], 0)
-    a2 = np.maximum(a1 @ p["W2"] + p["b2"], 0)
-    return (a2 @ p["W3"] + p["b3"])[:, 0]
+def _turned(a: np.ndarray) -> np.ndarray:
+    return np.swapaxes(a, -1, -2)
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-z))
 
 
-def _lstm_forward(p: dict[str, np.ndarray], x: np.ndarray):
-    zi = x @ p["Wi"] + p["bi"]
-    zg = x @ p["Wg"] + p["bg"]
-    zo = x @ p["Wo"] + p["bo"]
-    i, g, o = _sigmoid(zi), np.tanh(zg), _sigmoid(zo)
-    c = i * g
-    tc = np.tanh(c)
-    h = o * tc
-    out = (h @ p["V"] + p["c"])[:, 0]
-    return out, (i, g, o, c, tc, h)
-
-
-def train_lstm(x: np.ndarray, y: np.ndarray, units: int = 50, epochs: int = 20, batch: int = 1,
-               lr: float = 1e-3, seed: int = 0) -> dict[str, np.ndarray]:
-    """Fit a one-time-step LSTM followed by a linear output; x is (n, features)."""
-    rng = np.random.default_rng(seed)
-    f = x.shape[1]
-    p = {"Wi": _glorot(rng, f, units), "bi": np.zeros(units),
-         "Wg": _glorot(rng, f, units), "bg": np.zeros(units),
-         "Wo": _glorot(rng, f, units), "bo": np.zeros(units),
-         "V": _glorot(rng, units, 1), "c": np.zeros(1)}
-    opt = Adam(p, lr)
-    n = len(x)
-    for _ in range(epochs):
-        order = rng.permutation(n)
-        for start in range(0, n, batch):
-            idx = order[start:start + batch]
-            xb, yb = x[idx], y[idx]
-            out, (i, g, o, c, tc, h) = _lstm_forward(p, xb)
-            d_out = (2.0 / len(idx)) * (out - yb)[:, None]
-            gV = h.T @ d_out
-            dh = d_out @ p["V"].T
-            do = dh * tc
-            dc = dh * o * (1 - tc * tc)
-            di = dc * g
-            dg = dc * i
-            dzi, dzg, dzo = di * i * (1 - i), dg * (1 - g * g), do * o * (1 - o)
-            opt.step({"Wi": xb.T @ dzi, "bi": dzi.sum(0), "Wg": xb.T @ dzg, "bg": dzg.sum(0),
-                      "Wo": xb.T @ dzo, "bo": dzo.sum(0), "V": gV, "c": d_out.sum(0)})
-    return p
-
-
-def predict_lstm(p: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
-    return _lstm_forward(p, x)[0]
-
-
-# ---------------------------------------------------------------------------
-# Many series at once: one network per series, trained side by side
-# ---------------------------------------------------------------------------
-
-class BatchedAdam:
-    """Adam over parameters with a leading series axis; inactive series are left untouched."""
-
-    def __init__(self, params: dict[str, np.ndarray], lr: float = 1e-3, b1: float = 0.9,
-                 b2: float = 0.999, eps: float = 1e-7):
-        self.p, self.lr, self.b1, self.b2, self.eps = params, lr, b1, b2, eps
-        self.m = {k: np.zeros_like(v) for k, v in params.items()}
-        self.v = {k: np.zeros_like(v) for k, v in params.items()}
-        n = next(iter(params.values())).shape[0]
-        self.t = np.zeros(n)
-
-    def step(self, grads: dict[str, np.ndarray], active: np.ndarray) -> None:
-        self.t = self.t + active
-        t = np.maximum(self.t, 1)
-        lr_t = self.lr * np.sqrt(1 - self.b2 ** t) / (1 - self.b1 ** t)
-        for k, g in grads.items():
-            shape = (-1,) + (1,) * (g.ndim - 1)
-            on = active.reshape(shape)
-            m = self.b1 * self.m[k] + (1 - self.b1) * g
-            v = self.b2 * self.v[k] + (1 - self.b2) * g * g
-            self.m[k] = np.where(on, m, self.m[k])
-            self.v[k] = np.where(on, v, self.v[k])
-            upd = lr_t.reshape(shape) * self.m[k] / (np.sqrt(self.v[k]) + self.eps)
-            self.p[k] = np.where(on, self.p[k] - upd, self.p[k])
-
+def _layers(network: str, inputs: int) -> dict[str, tuple[int, int]]:
+    if network == "mlp":
+        return {"first": (inputs, UNITS), "second": (UNITS, UNITS), "out": (UNITS, 1)}
+    return {"input": (inputs, UNITS), "candidate": (inputs, UNITS), "output": (inputs, UNITS), "out": (UNITS, 1)}
 
-def _batches(lengths: list[int], batch: int, rngs: list[np.random.Generator]):
-    """Per step: (index array (S, batch), mask (S, batch)) for one epoch of every series."""
-    perms = [rng.permutation(n) for rng, n in zip(rngs, lengths)]
-    steps = max((n + batch - 1) // batch for n in lengths)
-    for s in range(steps):
-        idx = np.zeros((len(lengths), batch), dtype=int)
-        mask = np.zeros((len(lengths), batch))
-        for i, perm in enumerate(perms):
-            part = perm[s * batch:(s + 1) * batch]
-            idx[i, :len(part)] = part
-            mask[i, :len(part)] = 1.0
-        yield idx, mask
 
-
-def _t(a: np.ndarray) -> np.ndarray:
-    """Transpose the last two axes."""
-    return np.swapaxes(a, -1, -2)
+def _start(network: str, inputs: int, rngs: list[np.random.Generator]) -> dict[str, np.ndarray]:
+    """Uniform weights scaled by the layer's width; the last row of each layer is its bias, 0."""
+    weights = {}
+    for name, (wide, out) in _layers(network, inputs).items():
+        limit = np.sqrt(6.0 / (wide + out))
+        weights[name] = np.stack([np.vstack([r.uniform(-limit, limit, (wide, out)), np.zeros(out)]) for r in rngs])
+    return weights
 
 
-def _stack(xs: list[np.ndarray], ys: list[np.ndarray]):
-    width = max(len(x) for x in xs)
-    f = xs[0].shape[1]
-    X = np.zeros((len(xs), width, f))
-    Y = np.zeros((len(xs), width))
-    for i, (x, y) in enumerate(zip(xs, ys)):
-        X[i, :len(x)] = x
-        Y[i, :len(y)] = y
-    return X, Y
+def _with_one(x: np.ndarray) -> np.ndarray:
+    return np.concatenate([x, np.ones((*x.shape[:-1], 1))], axis=-1)
 
 
-def train_many(kind: str, xs: list[np.ndarray], ys: list[np.ndarray], seeds: list[int],
-               epochs: int = 20, batch: int | None = None, lr: float = 1e-3,
-               units: int = 50) -> dict[str, np.ndarray]:
-    """Train one ``mlp`` (50-50-1) or ``lstm`` (50 units) network per series, side by side.
-
-    Every series gets its own seeded initialisation, shuffling and Adam state;
-    the arithmetic of all series runs in the same array operations.
-    """
-    batch = batch or (16 if kind == "mlp" else 1)
-    rngs = [np.random.default_rng(s) for s in seeds]
-    f = xs[0].shape[1]
-    if kind == "mlp":
-        layers = [(f, units), (units, units), (units, 1)]
-        p = {}
-        for li, (a, b) in enumerate(layers, start=1):
-            p[f"W{li}"] = np.stack([_glorot(r, a, b) for r in rngs])
-            p[f"b{li}"] = np.zeros((len(rngs), b))
+def _forward(network: str, w: dict[str, np.ndarray], x: np.ndarray) -> tuple[np.ndarray, tuple]:
+    x = _with_one(x)
+    if network == "mlp":
+        first = _with_one(np.maximum(x @ w["first"], 0))
+        last = _with_one(np.maximum(first @ w["second"], 0))
+        seen = x, first, last
     else:
-        p = {}
-        for gate in ("i", "g", "o"):
-            p[f"W{gate}"] = np.stack([_glorot(r, f, units) for r in rngs])
-            p[f"b{gate}"] = np.zeros((len(rngs), units))
-        p["V"] = np.stack([_glorot(r, units, 1) for r in rngs])
-        p["c"] = np.zeros((len(rngs), 1))
-    opt = BatchedAdam(p, lr)
-    X, Y = _stack(xs, ys)
-    lengths = [len(x) for x in xs]
-    rows = np.arange(len(xs))[:, None]
+        gates = _sigmoid(x @ w["input"]), np.tanh(x @ w["candidate"]), _sigmoid(x @ w["output"])
+        last = _with_one(gates[2] * np.tanh(gates[0] * gates[1]))
+        seen = x, gates, last
+    return (last @ w["out"])[..., 0], seen
+
+
+def _gradients(network: str, w: dict[str, np.ndarray], seen: tuple, slope: np.ndarray) -> dict[str, np.ndarray]:
+    """Gradients of the loss, given its ``slope`` at each prediction."""
+    x, middle, last = seen
+    slope = slope[..., None]
+    found = {"out": _turned(last) @ slope}
+    back = slope @ _turned(w["out"][:, :-1])
+    if network == "mlp":
+        back = back * (last[..., :-1] > 0)
+        found["second"] = _turned(middle) @ back
+        found["first"] = _turned(x) @ (back @ _turned(w["second"][:, :-1]) * (middle[..., :-1] > 0))
+        return found
+    enter, candidate, leave = middle
+    state = np.tanh(enter * candidate)
+    cell = back * leave * (1 - state * state)
+    found["input"] = _turned(x) @ (cell * candidate * enter * (1 - enter))
+    found["candidate"] = _turned(x) @ (cell * enter * (1 - candidate * candidate))
+    found["output"] = _turned(x) @ (back * state * leave * (1 - leave))
+    return found
+
+
+def _batches(sizes: np.ndarray, batch: int, rngs: list[np.random.Generator]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """One epoch: per step the sample numbers of every series and which of them count."""
+    steps = -(-sizes.max() // batch)
+    order = np.zeros((len(sizes), steps * batch), int)
+    for row, size, rng in zip(order, sizes, rngs):
+        row[:size] = rng.permutation(size)
+    for start in range(0, steps * batch, batch):
+        yield order[:, start:start + batch], np.arange(start, start + batch) < sizes[:, None]
+
+
+def train(network: str, x: np.ndarray, y: np.ndarray, sizes: np.ndarray, seeds: list[int],
+          epochs: int = 20) -> dict[str, np.ndarray]:
+    """Weights of one network per series, from samples ``x`` (series, sample, input) and ``y``
+    (series, sample), of which the first ``sizes`` of each series count.
+
+    A series' network depends on its own samples and seed alone.
+    """
+    rngs = [np.random.default_rng(seed) for seed in seeds]
+    w = _start(network, x.shape[2], rngs)
+    means, squares = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
+    taken, rows = np.zeros((len(x), 1, 1)), np.arange(len(x))[:, None]
     for _ in range(epochs):
-        for idx, mask in _batches(lengths, batch, rngs):
-            xb, yb = X[rows, idx], Y[rows, idx]
-            count = np.maximum(mask.sum(1, keepdims=True), 1.0)
-            active = (mask.sum(1) > 0).astype(float)
-            if kind == "mlp":
-                z1 = xb @ p["W1"] + p["b1"][:, None]
-                a1 = np.maximum(z1, 0)
-                z2 = a1 @ p["W2"] + p["b2"][:, None]
-                a2 = np.maximum(z2, 0)
-                out = (a2 @ p["W3"])[..., 0] + p["b3"]
-                d_out = (2.0 / count * (out - yb) * mask)[..., None]
-                g3 = _t(a2) @ d_out
-                d2 = (d_out @ _t(p["W3"])) * (z2 > 0)
-                g2 = _t(a1) @ d2
-                d1 = (d2 @ _t(p["W2"])) * (z1 > 0)
-                g1 = _t(xb) @ d1
-                opt.step({"W1": g1, "b1": d1.sum(1), "W2": g2, "b2": d2.sum(1),
-                          "W3": g3, "b3": d_out.sum(1)}, active)
-            else:
-                def gate(name):
-                    return xb @ p[f"W{name}"] + p[f"b{name}"][:, None]
-                i, g, o = _sigmoid(gate("i")), np.tanh(gate("g")), _sigmoid(gate("o"))
-                c = i * g
-                tc = np.tanh(c)
-                h = o * tc
-                out = (h @ p["V"])[..., 0] + p["c"]
-                d_out = (2.0 / count * (out - yb) * mask)[..., None]
-                gV = _t(h) @ d_out
-                dh = d_out @ _t(p["V"])
-                do = dh * tc
-                dc = dh * o * (1 - tc * tc)
-                dzi, dzg, dzo = dc * g * i * (1 - i), dc * i * (1 - g * g), do * o * (1 - o)
-                opt.step({"Wi": _t(xb) @ dzi, "bi": dzi.sum(1),
-                          "Wg": _t(xb) @ dzg, "bg": dzg.sum(1),
-                          "Wo": _t(xb) @ dzo, "bo": dzo.sum(1),
-                          "V": gV, "c": d_out.sum(1)}, active)
-    return p
-
-
-def predict_many(kind: str, p: dict[str, np.ndarray], xs: list[np.ndarray]) -> list[np.ndarray]:
-    out = []
-    for s, x in enumerate(xs):
-        single = {k: v[s] for k, v in p.items()}
-        out.append(predict_mlp(single, x) if kind == "mlp" else predict_lstm(single, x))
-    return out
+        for picked, counts in _batches(sizes, BATCH[network], rngs):
+            predicted, seen = _forward(network, w, x[rows, picked])
+            here = counts.sum(axis=1, keepdims=True)
+            slope = 2.0 * (predicted - y[rows, picked]) * counts / np.maximum(here, 1)
+            # Shorter series are done earlier in each epoch and stay as they are until the next.
+            active = here[..., None] > 0
+            taken = taken + active
+            step = np.maximum(taken, 1)
+            rate = RATE * np.sqrt(1 - FADE_SQUARE ** step) / (1 - FADE_MEAN ** step)
+            for name, g in _gradients(network, w, seen, slope).items():
+                means[name] = np.where(active, FADE_MEAN * means[name] + (1 - FADE_MEAN) * g, means[name])
+                squares[name] = np.where(active, FADE_SQUARE * squares[name] + (1 - FADE_SQUARE) * g * g, squares[name])
+                w[name] = w[name] - active * rate * means[name] / (np.sqrt(squares[name]) + EPSILON)
+    return w
+
+
+def predict(network: str, weights: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    """Predictions (series, sample) of each series' own network."""
+    return _forward(network, weights, x)[0]

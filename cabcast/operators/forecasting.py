@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from cabcast.operators._kernels import arima as K
 from cabcast.operators._kernels import neural as NN
+from cabcast.operators.encoders import MinMaxScaler
+from cabcast.operators.series import lookback_samples
+from cabcast.operators.splits import split_by_fraction
 
 
 def _partitions(df: DataFrame) -> int:
@@ -229,47 +232,41 @@ def neural_one_step(df: DataFrame, keys: Sequence[str], order_col: str, value: s
                     epochs: int = 20) -> DataFrame:
     """One-step forecasts per series from a small network on min-max scaled values.
 
-    The scaler and the network see only the first ``floor(train_fraction n)``
-    values; every look-back sample is kept and predicted, and predictions are
-    unscaled.  Each series has its own network, seeded from its key; all series
-    of an Arrow batch train side by side in the same array operations.
+    The first ``floor(train_fraction n)`` values of a series train; the scaler and the network
+    see no others.  Every row with ``look_back`` earlier values is predicted, in the units of
+    ``value``; series without such a training row are left out.  Each series has its own network,
+    seeded from its key; those of an Arrow batch train side by side.
     """
-    arrays = series_arrays(df, keys, order_col, value)
-    key_fields = [df.schema[k] for k in keys]
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_fields)
+    split = split_by_fraction(df.select(*keys, order_col, value), keys, order_col, train_fraction)
+    scaler = MinMaxScaler.fit(split.where(F.col("split") == "train"), keys, value)
+    samples = lookback_samples(scaler.transform(split, "scaled"), keys, order_col, "scaled", look_back)
+    # Training samples come first, since they are the earliest.
+    series = samples.groupBy(*keys).agg(
+        F.count_if(F.col("split") == "train").alias("n_train"),
+        F.sort_array(F.collect_list(F.struct(order_col, "history", "target"))).alias("samples"),
+    ).where(F.col("n_train") > 0).select(
+        *keys, "n_train", F.flatten("samples.history").alias("x"), F.col("samples.target").alias("y"),
+        F.col(f"samples.{order_col}").alias("times"))
+    key_schema = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
     t_type = df.schema[order_col].dataType.simpleString()
-    schema = f"{key_schema}, {order_col} {t_type}, split string, actual double, prediction double"
 
-    def run(batches):
+    def fit(batches):
         for pdf in batches:
-            prepared = []
-            for i in range(len(pdf)):
-                y = np.asarray(pdf["values"].iloc[i], dtype=float)
-                n = len(y)
-                n_train = int(np.floor(train_fraction * n))
-                if n_train <= look_back:
-                    continue
-                lo, hi = y[:n_train].min(), y[:n_train].max()
-                span = hi - lo if hi > lo else 1.0
-                z = (y - lo) / span
-                x = np.stack([z[j - look_back:j] for j in range(look_back, n)])
-                is_train = np.arange(look_back, n) < n_train
-                key = tuple(pdf[k].iloc[i] for k in keys)
-                prepared.append((i, y, x, z[look_back:], is_train, lo, span, _series_seed(key)))
-            if not prepared:
+            if pdf.empty:
                 continue
-            params = NN.train_many(network, [p[2][p[4]] for p in prepared],
-                                   [p[3][p[4]] for p in prepared], [p[7] for p in prepared],
-                                   epochs=epochs)
-            preds = NN.predict_many(network, params, [p[2] for p in prepared])
-            outs = []
-            for (i, y, x, _, is_train, lo, span, _), pred in zip(prepared, preds):
-                out = pd.DataFrame({k: [pdf[k].iloc[i]] * len(pred) for k in keys})
-                out[order_col] = list(pdf["times"].iloc[i])[look_back:]
-                out["split"] = np.where(is_train, "train", "test")
-                out["actual"] = y[look_back:]
-                out["prediction"] = pred * span + lo
-                outs.append(out)
-            yield pd.concat(outs, ignore_index=True)
-
-    return arrays.repartition(_partitions(arrays), *keys).mapInPandas(run, schema)
+            lengths = pdf["y"].map(len)
+            x = np.zeros((len(pdf), lengths.max(), look_back))
+            y = np.zeros((len(pdf), lengths.max()))
+            for i, (history, target) in enumerate(zip(pdf["x"], pdf["y"])):
+                x[i, :len(target)] = np.reshape(history, (-1, look_back))
+                y[i, :len(target)] = target
+            seeds = [_series_seed(key) for key in pdf[list(keys)].itertuples(index=False, name=None)]
+            weights = NN.train(network, x, y, pdf["n_train"].to_numpy(), seeds, epochs)
+            found = NN.predict(network, weights, x)
+            yield pdf[[*keys, "times"]].assign(found=[row[:n] for row, n in zip(found, lengths)])
+
+    fitted = (series.repartition(_partitions(series), *keys)
+              .mapInPandas(fit, f"{key_schema}, times array<{t_type}>, found array<double>")
+              .select(*keys, F.inline(F.arrays_zip("times", "found"))).withColumnRenamed("times", order_col))
+    return (scaler.inverse(fitted, "found", "prediction").join(split, [*keys, order_col])
+            .select(*keys, order_col, "split", F.col(value).cast("double").alias("actual"), "prediction"))

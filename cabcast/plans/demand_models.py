@@ -10,6 +10,7 @@ beside the stored ARIMA forecast runs and the target's own level.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from cabcast.operators.aggregates import box_plot_stats
 from cabcast.operators.boosting import Boosting, boost
 from cabcast.operators.evaluate import compare_models, finish_comparison
-from cabcast.operators.models import LinearModel, bins_for, load_model, save_model, tree_regressor
+from cabcast.operators.models import (
+    LinearModel, bins_for, load_model, save_model, score_models, tree_regressor,
+)
 from cabcast.plans.demand_features import (
     LAG_OFFSETS, LAG_VALUES, PANEL_KEYS, PANEL_MEASURES, TARGET, _panel_all_hours, build_lags,
     scale_panel_features,
@@ -50,9 +53,7 @@ def _score(model: PipelineModel, table: DataFrame) -> DataFrame:
 def save_reports(spark: SparkSession, job: str, scored: DataFrame) -> None:
     metrics = compare_models(scored, TARGET, ["prediction"])
     write_stage(metrics, job_dir(spark, job, "metrics"))
-    long = scored.select("split", F.inline(F.array(
-        F.struct(F.lit("actual").alias("series"), F.col(TARGET).cast("double").alias("value")),
-        F.struct(F.lit("prediction").alias("series"), F.col("prediction").alias("value")))))
+    long = _actual_and_predicted(scored, job, TARGET, "prediction")
     write_stage(box_plot_stats(long, ["split", "series"]), job_dir(spark, job, "box_plot"))
 
 
@@ -111,9 +112,9 @@ def test_split_zone_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     lags = build_lags(_panel_all_hours(spark, data_dir), "past")
     mean = lags.where(F.col("split") == "train").agg(F.avg(TARGET)).first()[0]
-    scored, models = lags.where(F.col("split") == "test"), ["mean", *SAVED_MODELS]
-    for name, job in SAVED_MODELS.items():
-        scored = saved_model(spark, data_dir, job).transform(scored).withColumnRenamed("prediction", name).drop("features")
+    models = ["mean", *SAVED_MODELS]
+    scored = score_models(lags.where(F.col("split") == "test"),
+                          {name: saved_model(spark, data_dir, job) for name, job in SAVED_MODELS.items()})
     scored = write_stage(scored.select(*PANEL_KEYS, TARGET, F.lit(mean).cast("double").alias("mean"), *SAVED_MODELS),
                          job_dir(spark, "test_split_zone_report", "scored"))
     errors = []
@@ -127,29 +128,31 @@ def demand_results_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved tree and boosting models and stored ARIMA runs on train and validation error.
 
     The ``target`` row holds the target's mean (RMSE columns) and sample
-    deviation (MAE columns).  ARIMA runs are scored on the validation week only.
+    deviation (MAE columns).  ARIMA runs are scored on the validation week only.  Box-plot
+    statistics of actual and predicted values are written per model and split.
     """
-    table = lag_table(spark, data_dir)
-    scored = table.select(*PANEL_KEYS, TARGET)
-    features = table
-    for name, job in SAVED_MODELS.items():
-        model = saved_model(spark, data_dir, job)
-        features = model.transform(features).withColumnRenamed("prediction", name) \
-            .drop("features")
-    scored = features.select(*PANEL_KEYS, TARGET, *SAVED_MODELS)
+    scored = score_models(lag_table(spark, data_dir),
+                          {name: saved_model(spark, data_dir, job) for name, job in SAVED_MODELS.items()})
+    scored = scored.select(*PANEL_KEYS, TARGET, *SAVED_MODELS).checkpoint()
     models = compare_models(scored, TARGET, list(SAVED_MODELS))
     trips = read_table(spark, data_dir, "trips", ["tpep_pickup_datetime", ZONE, "VendorID"])
     forecasts = read_table(spark, data_dir, "forecasts").where(F.col("model") == "arima")
-    arima = scored_rows(trips, forecasts)
+    arima = scored_rows(trips, forecasts).checkpoint()
     e = F.col("prediction") - F.col("actual")
     arima_row = arima.agg(F.sqrt(F.avg(e * e)).alias("rmse_valid"),
                           F.avg(F.abs(e)).alias("mae_valid")).select(
         F.lit("arima").alias("model"), F.lit(None).cast("double").alias("rmse_train"),
         "rmse_valid", F.lit(None).cast("double").alias("mae_train"), "mae_valid")
-    report = models.unionByName(finish_comparison(arima_row))
-    long = scored.select("split", F.inline(F.array(
-        F.struct(F.lit("actual").alias("series"), F.col(TARGET).cast("double").alias("value")),
-        *[F.struct(F.lit(m).alias("series"), F.col(m).alias("value")) for m in SAVED_MODELS])))
-    write_stage(box_plot_stats(long, ["split", "series"]),
+    long = reduce(DataFrame.unionByName, [
+        _actual_and_predicted(scored, m, TARGET, m) for m in SAVED_MODELS
+    ], _actual_and_predicted(arima.withColumn("split", F.lit("valid")), "arima", "actual", "prediction"))
+    write_stage(box_plot_stats(long, ["split", "model", "series"]),
                 job_dir(spark, "demand_results_report", "box_plot"))
-    return report
+    return models.unionByName(finish_comparison(arima_row))
+
+
+def _actual_and_predicted(scored: DataFrame, model: str, actual: str, prediction: str) -> DataFrame:
+    """Both values of every row below each other: (split, model, series, value)."""
+    return scored.select("split", F.lit(model).alias("model"), F.inline(F.array(
+        F.struct(F.lit("actual").alias("series"), F.col(actual).cast("double").alias("value")),
+        F.struct(F.lit("prediction").alias("series"), F.col(prediction).alias("value")))))

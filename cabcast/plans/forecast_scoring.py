@@ -17,6 +17,7 @@ from cabcast.operators.aggregates import box_plot_stats
 from cabcast.operators.evaluate import regression_metrics as metrics_by
 from cabcast.operators.panel import densify, pivot_wide, unpivot_long
 from cabcast.operators.prepare import ntz
+from cabcast.session import ensure_checkpoint_dir
 from cabcast.sources.tables import read_table
 
 PICKUP = "tpep_pickup_datetime"
@@ -84,7 +85,8 @@ def compare_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of actual hourly trips and of each run's predictions."""
-    s = scored_rows(*_inputs(spark, data_dir))
+    ensure_checkpoint_dir(spark)
+    s = scored_rows(*_inputs(spark, data_dir)).checkpoint()
     long = s.select("run_id", F.inline(F.array(
         F.struct(F.lit("actual").alias("series"), F.col("actual").alias("value")),
         F.struct(F.lit("prediction").alias("series"), F.col("prediction").alias("value")))))
@@ -126,7 +128,8 @@ def dense_hourly_counts(trips: DataFrame, span: tuple[str, str] = BACKTEST_SPAN)
     """(zone, hour, qty) on one inclusive hourly axis shared by all zones, gaps as 0."""
     rows = trips.where((F.col(PICKUP) >= ntz(span[0])) & (F.col(PICKUP) < ntz(span[1]))
                        & F.col(ZONE).isNotNull()).withColumn("hour", hour_bucket(PICKUP))
-    counts = rows.groupBy(ZONE, "hour").agg(F.count("VendorID").alias("qty"))
+    ensure_checkpoint_dir(trips.sparkSession)
+    counts = rows.groupBy(ZONE, "hour").agg(F.count("VendorID").alias("qty")).checkpoint()
     bounds = counts.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
     if bounds["lo"] is None:
         return counts

@@ -169,10 +169,10 @@ def infer_feature_types(spark: SparkSession, data_dir: str) -> DataFrame:
     other text or time, with its exact distinct count."""
     df = _enriched_featured(spark, data_dir)
     cols = [f for f in df.schema.fields if f.name not in set(ENCODER_EXCLUDE)]
-    # Distinct counts on the native types, so -0.0 and 0.0 count once.
-    counts = df.agg(*[F.count_distinct(f.name).alias(f.name) for f in cols])
-    n_distinct = counts.select(F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("column"), F.col(f.name).alias("n_distinct")) for f in cols])))
+    # Each count reads its own column alone, with only the lookup that it comes from.  Values are
+    # compared in their native types, so -0.0 and 0.0 count once.
+    n_distinct = reduce(DataFrame.unionByName, [
+        df.select(f.name).distinct().agg(F.lit(f.name).alias("column"), F.count(f.name).alias("n_distinct")) for f in cols])
     spark_types = spark.createDataFrame(
         [(f.name, type_name(f.dataType), _kind_base(f.dataType)) for f in cols],
         "column string, type string, _base string")

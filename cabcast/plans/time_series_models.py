@@ -9,6 +9,7 @@ count as its own series.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from cabcast.operators.forecasting import (
 from cabcast.operators.prepare import ntz
 from cabcast.plans.daily_series import residual_series, zone_daily_series
 from cabcast.plans.forecast_scoring import BACKTEST_SPAN, VALID_WEEK, dense_hourly_counts
-from cabcast.session import job_dir
+from cabcast.session import ensure_checkpoint_dir, job_dir
 from cabcast.sources.stages import write_stage
 from cabcast.sources.tables import read_table
 
@@ -191,19 +192,13 @@ def arma_root_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def arima_fit_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARIMA (1,1,0), (0,1,1) and (1,2,3) fitted to each zone's log-differenced daily demand:
     in-sample fitted values and the residual sum of squares."""
-    e = residual_series(_zone_daily(spark, data_dir))
-    parts = []
-    for order in FIT_ORDERS:
-        fits = fit_series_model(e, [ZONE], "day", "e", order)
-        res = fits.where(F.col("kind") == "residual").select(
-            ZONE, F.col("t").alias("day"), F.col("actual").alias("value"), "fitted", "residual")
-        rss = res.groupBy(ZONE).agg(F.sum(F.pow("residual", 2)).alias("rss"))
-        parts.append(res.join(rss, ZONE).select(ZONE, F.lit(order.label()).alias("order"), "day",
-                                                "value", "fitted", "rss"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ensure_checkpoint_dir(spark)
+    e = residual_series(_zone_daily(spark, data_dir)).checkpoint()
+    rss = F.sum(F.pow("residual", 2)).over(Window.partitionBy(ZONE))
+    return reduce(DataFrame.unionByName, [
+        fit_series_model(e, [ZONE], "day", "e", order).where(F.col("kind") == "residual").select(
+            ZONE, F.lit(order.label()).alias("order"), F.col("t").alias("day"), F.col("actual").alias("value"),
+            "fitted", rss.alias("rss")) for order in FIT_ORDERS])
 
 
 def daily_demand_sarima_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,9 +208,10 @@ def daily_demand_sarima_study(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (rides.withColumn("day", F.to_date(parse_datetime_text("pickup_datetime")))
               .where(F.col("day").isNotNull()).groupBy("day").agg(F.count("id").alias("count"))
               .withColumn("series", F.lit("rides")))
-    e = ser.log_difference(counts, ["series"], "day", "count", "e").select("series", "day", "e")
+    ensure_checkpoint_dir(spark)
+    e = ser.log_difference(counts, ["series"], "day", "count", "e").select("series", "day", "e").checkpoint()
     adf = adf_by_series(e, ["series"], "day", "e", min_n=20)
-    fits = fit_series_model(e, ["series"], "day", "e", DAILY_SARIMA, train_fraction=0.95)
+    fits = fit_series_model(e, ["series"], "day", "e", DAILY_SARIMA, train_fraction=0.95).checkpoint()
     model = fits.where(F.col("kind") == "model").select("series", "aic", "bic", "n_obs", "status")
     resid = fits.where(F.col("kind") == "residual")
     fc = fits.where(F.col("kind") == "forecast")
@@ -265,12 +261,17 @@ def _daily_counts_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.unionByName(ride_counts.select("series", "day", "count"))
 
 
+def _network_forecast(spark: SparkSession, data_dir: str, network: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    counts = _daily_counts_all(spark, data_dir).checkpoint()
+    return neural_one_step(counts, ["series"], "day", "count", network)
+
+
 def mlp_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-step daily demand forecasts per series from a 50-50-1 network, look-back 1."""
-    return neural_one_step(_daily_counts_all(spark, data_dir), ["series"], "day", "count", "mlp")
+    return _network_forecast(spark, data_dir, "mlp")
 
 
 def lstm_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-step daily demand forecasts per series from a 50-unit LSTM, look-back 1."""
-    return neural_one_step(_daily_counts_all(spark, data_dir), ["series"], "day", "count", "lstm")
-
+    return _network_forecast(spark, data_dir, "lstm")

@@ -5,6 +5,7 @@ All generated inputs here are made up for the tests, with fixed seeds.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from cabcast.operators._kernels import arima as K
 from cabcast.operators._kernels.adf import adf_test
 from cabcast.operators._kernels import neural as NN
+from cabcast.operators.forecasting import neural_one_step
 from cabcast.operators.models import LinearModel, kmeans
 from cabcast.operators.ranking import contiguous_row_index
 from cabcast.operators.splits import split_stratified
@@ -86,15 +88,40 @@ def test_adf_rejects_noise_and_mostly_keeps_walks():
     assert 0.0 <= np.mean(np.array(walk_p) < 0.05) < 0.12
 
 
-def test_neural_networks_beat_the_mean_on_a_planted_cycle():
-    t = np.arange(300)
-    z = 0.5 + 0.4 * np.sin(2 * np.pi * t / 7)
-    x, y = z[:-1, None], z[1:]
-    base = np.sqrt(np.mean((y - y.mean()) ** 2))
-    mlp = NN.train_mlp(x, y, epochs=60, seed=1)
-    assert np.sqrt(np.mean((NN.predict_mlp(mlp, x) - y) ** 2)) < base
-    lstm = NN.train_lstm(x, y, epochs=10, seed=1)
-    assert np.sqrt(np.mean((NN.predict_lstm(lstm, x) - y) ** 2)) < base
+@pytest.mark.parametrize("network", ["mlp", "lstm"])
+def test_network_gradients_equal_finite_differences(network):
+    rng = np.random.default_rng(2)
+    x, y = rng.normal(size=(3, 7, 2)), rng.normal(size=(3, 7))
+    w = NN._start(network, 2, [np.random.default_rng(s) for s in range(3)])
+    predicted, seen = NN._forward(network, w, x)
+    found = NN._gradients(network, w, seen, 2 * (predicted - y))
+    for name, layer in w.items():
+        for place in [(0, 0, 0), (1, -1, 0), (2, 1, layer.shape[2] // 2)]:
+            loss = []
+            for shift in (1e-5, -1e-5):
+                moved = {k: v.copy() for k, v in w.items()}
+                moved[name][place] += shift
+                loss.append(((NN._forward(network, moved, x)[0] - y) ** 2).sum())
+            assert found[name][place] == pytest.approx((loss[0] - loss[1]) / 2e-5, rel=1e-4, abs=1e-6)
+
+
+@pytest.mark.parametrize("network", ["mlp", "lstm"])
+def test_series_networks_learn_alone_and_beat_the_mean(spark, network):
+    # Made-up series: alternating levels, of different lengths; one constant and one too short.
+    day = dt.date(2024, 1, 1)
+    values = {"long": [100 + 50 * (-1) ** i for i in range(200)], "short": [10 + 5 * (-1) ** i for i in range(60)],
+              "flat": [7] * 30, "tiny": [3, 4]}
+    rows = [(name, day + dt.timedelta(days=i), v) for name, vs in values.items() for i, v in enumerate(vs)]
+    df = spark.createDataFrame(rows, "series string, day date, count long")
+    found = neural_one_step(df, ["series"], "day", "count", network, epochs=60).toPandas().sort_values(["series", "day"])
+    assert found.groupby("series").size().to_dict() == {"long": 199, "short": 59, "flat": 29}
+    for name, part in found.groupby("series"):
+        assert part["actual"].tolist() == values[name][1:]
+        assert (part["split"] == "train").sum() == int(0.9 * len(values[name])) - 1
+    test = found[(found["series"] == "long") & (found["split"] == "test")]
+    assert ((test["prediction"] - test["actual"]) ** 2).mean() < 0.2 * test["actual"].var()
+    alone = neural_one_step(df.where("series = 'short'"), ["series"], "day", "count", network, epochs=60).toPandas()
+    assert np.allclose(alone.sort_values("day")["prediction"], found.loc[found["series"] == "short", "prediction"])
 
 
 def test_contiguous_row_index_matches_row_number(spark):
