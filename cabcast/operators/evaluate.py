@@ -18,16 +18,16 @@ def regression_metrics(df: DataFrame, actual: str, prediction: str,
                        keys: Sequence[str] = ()) -> DataFrame:
     """n, RSS, RMSE, MAE and R² per key (R² NULL when the actuals are constant).
 
-    The total sum of squares uses ``sum(a²) - (sum a)²/n`` so one pass suffices.
+    The total sum of squares comes from the running variance, which is exactly 0 for constants.
     """
     a, p = F.col(actual).cast("double"), F.col(prediction).cast("double")
     err = p - a
     g = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("rss"),
-        F.avg(F.abs(err)).alias("mae"), F.sum(a).alias("_sa"), F.sum(a * a).alias("_saa"))
-    tss = F.col("_saa") - F.col("_sa") * F.col("_sa") / F.col("n")
+        F.avg(F.abs(err)).alias("mae"), (F.var_pop(a) * F.count(a)).alias("_tss"))
+    tss = F.col("_tss")
     return g.select(*keys, "n", "rss", F.sqrt(F.col("rss") / F.col("n")).alias("rmse"), "mae",
-                    F.when(tss > 1e-9, 1 - F.col("rss") / tss).alias("r2"))
+                    F.when(tss > 0, 1 - F.col("rss") / tss).alias("r2"))
 
 
 def compare_models(scored: DataFrame, target: str, predictions: Sequence[str],

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabcast.operators.prepare import ntz
+from cabcast.session import ensure_checkpoint_dir
 
 
 def _w(keys: Sequence[str], order: str):
@@ -114,14 +115,14 @@ def daily_counts(df: DataFrame, key: str, ts: str, counted: str, start: str, end
                  name: str = "count") -> DataFrame:
     """(key, day, count) for every non-null key of ``df`` and every day in [start, end].
 
-    ``count`` counts rows with non-null ``counted`` on that day, 0 when none.  The
-    day axis is generated per key with ``explode(sequence(...))``.
+    ``count`` counts rows with non-null ``counted`` on that day, 0 when none.  The rows are read
+    once; their counts are stored, and the day axis is generated per key.
     """
-    keys = df.where(F.col(key).isNotNull()).select(key).distinct()
-    axis = keys.select(key, F.explode(F.sequence(F.lit(start).cast("date"),
-                                                 F.lit(end).cast("date"))).alias("day"))
+    ensure_checkpoint_dir(df.sparkSession)
     end_excl = F.date_add(F.lit(end).cast("date"), 1).cast("timestamp_ntz")
-    rows = df.where((F.col(ts) >= ntz(start)) & (F.col(ts) < end_excl) & F.col(key).isNotNull())
-    counts = rows.groupBy(key, F.to_date(ts).alias("day")).agg(F.count(counted).alias(name))
-    return axis.join(counts, [key, "day"], "left").withColumn(
-        name, F.coalesce(F.col(name), F.lit(0)).cast("long"))
+    day = F.when((F.col(ts) >= ntz(start)) & (F.col(ts) < end_excl), F.to_date(ts))
+    counts = (df.where(F.col(key).isNotNull()).groupBy(key, day.alias("day"))
+              .agg(F.count(counted).alias(name)).checkpoint())
+    axis = counts.select(key).distinct().select(
+        key, F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("day"))
+    return axis.join(counts, [key, "day"], "left").fillna(0, [name])

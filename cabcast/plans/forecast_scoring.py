@@ -16,7 +16,7 @@ from cabcast.functions.numeric import nan_to_null
 from cabcast.operators.aggregates import box_plot_stats
 from cabcast.operators.evaluate import regression_metrics as metrics_by
 from cabcast.operators.panel import densify, pivot_wide, unpivot_long
-from cabcast.operators.prepare import ntz
+from cabcast.operators.prepare import bounded_broadcast, ntz
 from cabcast.session import ensure_checkpoint_dir
 from cabcast.sources.tables import read_table
 
@@ -42,7 +42,8 @@ def attach_forecast_rows(trips: DataFrame, forecasts: DataFrame,
     """(run_id, model, zone, hour, actual, prediction) for every scored cell; prediction raw."""
     actuals = hourly_actuals(trips, *week)
     run_zones = forecasts.select("run_id", "model", ZONE).distinct()
-    cells = run_zones.join(actuals, ZONE)
+    # A zone may have most of the trips, so the hours aren't shuffled by zone.
+    cells = actuals.join(bounded_broadcast(run_zones), ZONE)
     stored = forecasts.select(*RUN_KEYS, "prediction")
     return cells.join(stored, RUN_KEYS, "left")
 
