@@ -115,10 +115,6 @@ def densify(panel: DataFrame, keys: Sequence[str], time_col: str, lo: str, hi: s
     return out.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items()})
 
 
-def time_bounds(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.min(ts).alias("first"), F.max(ts).alias("last"))
-
-
 def pivot_wide(df: DataFrame, ids: Sequence[str], key: str, value: str,
                key_values: Sequence[object], name: str = "{value}") -> DataFrame:
     """One column per listed key value; cells hold the stored value (NaN kept)."""

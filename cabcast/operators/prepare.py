@@ -1,4 +1,4 @@
-"""Projection, casting, filling, dimension joins, unions and ordering.
+"""Filling, dimension joins and unions.
 
 Dimension joins broadcast the dimension only after checking it is small
 (:func:`bounded_broadcast`); otherwise Spark plans a shuffle join.  Fact rows
@@ -7,7 +7,7 @@ are never shuffled for a dimension lookup.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,29 +45,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     return df
 
 
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)
-
-
-def exclude_columns(df: DataFrame, remove: Iterable[str]) -> DataFrame:
-    """All columns but ``remove``, in schema order."""
-    drop = set(remove)
-    return df.select(*[c for c in df.columns if c not in drop])
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, Sequence[str]], strict: bool = False) -> DataFrame:
-    """Cast groups of columns, ``{type: [columns]}``; lenient casts give NULL on bad input."""
-    exprs = {}
-    for dtype, cols in types.items():
-        for c in cols:
-            exprs[c] = F.col(c).cast(dtype) if strict else F.col(c).try_cast(dtype)
-    return df.withColumns(exprs)
-
-
 def fill_missing(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:
     """Fill NULL (and NaN in floating columns) with a constant per column."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)
@@ -81,24 +58,6 @@ def fill_missing(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:
     return df.withColumns(exprs)
 
 
-def filter_keys(df: DataFrame, column: str, values: Sequence[object] | DataFrame) -> DataFrame:
-    """Rows whose key is in a list, or in another table's key column (semi join)."""
-    if isinstance(values, DataFrame):
-        return df.join(values.select(F.col(values.columns[0]).alias(column)), column, "left_semi")
-    return df.where(F.col(column).isin(list(values)))
-
-
-def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.na.drop(subset=list(columns))
-
-
-def append_columns(df: DataFrame, exprs: Mapping[str, Column], overwrite: bool = True) -> DataFrame:
-    """Add derived columns; with ``overwrite=False`` existing columns are kept."""
-    if not overwrite:
-        exprs = {k: v for k, v in exprs.items() if k not in df.columns}
-    return df.withColumns(dict(exprs))
-
-
 def concat_tables(tables: Sequence[DataFrame]) -> DataFrame:
     """UNION ALL aligned by column name; absent columns are NULL."""
     out = tables[0]
@@ -119,14 +78,6 @@ def stack_points(df: DataFrame, id_col: str,
     return df.select(F.col(id_col), F.inline(F.array(*structs)))
 
 
-def sort_rows(df: DataFrame, by: Sequence[str], ascending: bool = True) -> DataFrame:
-    return df.orderBy(*[F.col(c).asc() if ascending else F.col(c).desc() for c in by])
-
-
-def first_rows(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
-    return df.orderBy(*order).limit(n)
-
-
 def top_bottom_k(df: DataFrame, by: str, k: int, tie_breaker: str) -> DataFrame:
     """The ``k`` largest and ``k`` smallest rows by ``by``, tagged ``top``/``bottom``."""
     top = df.orderBy(F.col(by).desc(), F.col(tie_breaker).asc()).limit(k).withColumn("end", F.lit("top"))
