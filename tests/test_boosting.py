@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from cabcast.operators import boosting
 from cabcast.operators.boosting import Boosting, boost
 from cabcast.operators.models import bins_for, load_model, save_model, split_counts
 
@@ -60,3 +61,55 @@ def test_thresholds_follow_the_number_of_values(spark):
     df = spark.range(300).selectExpr("id as zone", "id % 2 as flag")
     assert 300 < bins_for(df, ["zone", "flag"]) < 400
     assert bins_for(df, ["flag"]) == 32
+
+
+def test_a_round_takes_a_job_per_level_and_keeps_one_copy_of_the_rows(spark, monkeypatch):
+    df = spark.range(2000).selectExpr("id % 50 as a", "id % 7 as b", "cast(id % 50 * (id % 7) as double) as y").cache()
+    df.count()
+    context, kept, grow = spark.sparkContext, [], boosting._grow
+
+    def stored() -> int:
+        return context._jsc.getPersistentRDDs().size()
+
+    def watched(*args):
+        kept.append(stored())
+        return grow(*args)
+
+    def jobs(rounds: int) -> int:
+        context.setJobGroup(f"boosting {rounds}", "")
+        boost(df, ["a", "b"], "y", Boosting(rounds=rounds, max_depth=3, learning_rate=0.3, row_share=0.9))
+        return len(context.statusTracker().getJobIdsForGroup(f"boosting {rounds}"))
+
+    before = stored()
+    monkeypatch.setattr(boosting, "_grow", watched)
+    assert jobs(12) - jobs(2) <= 10 * 3
+    assert max(kept) <= before + 1 and stored() == before
+
+
+def test_expected_splits_change_no_tree(spark):
+    # Later trees split partly as the one before did; the hashes leave no two splits equally good.
+    df = spark.range(900).selectExpr("id % 30 as a", "id % 9 as b",
+                                     "pow(id % 30 - 11, 2) + 5 * (id % 9) + pmod(xxhash64(id), 1000) / 50D as y")
+    whole = Boosting(rounds=6, max_depth=3, learning_rate=0.5)
+    fitted = boost(df, ["a", "b"], "y", whole).model.transform(df).toPandas()
+    data = fitted[["a", "b"]].to_numpy(float)
+    left, expected = fitted["y"].to_numpy() - fitted["y"].mean(), np.full(len(fitted), fitted["y"].mean())
+
+    def tree(rows, depth):
+        """Least squares by trying every split of the rows."""
+        best = None
+        for i in (0, 1) if depth else ():
+            for cut in np.unique(data[rows, i])[:-1]:
+                low = data[rows, i] <= cut
+                error = sum(((left[part] - left[part].mean()) ** 2).sum() for part in (rows[low], rows[~low]))
+                if best is None or error < best[0] - 1e-9:
+                    best = error, rows[low], rows[~low]
+        if best is None:
+            return [(rows, left[rows].mean())]
+        return tree(best[1], depth - 1) + tree(best[2], depth - 1)
+
+    for _ in range(whole.rounds):
+        for rows, value in tree(np.arange(len(data)), whole.max_depth):
+            expected[rows] += whole.learning_rate * value
+            left[rows] -= whole.learning_rate * value
+    assert np.allclose(fitted["prediction"], expected)
