@@ -113,3 +113,13 @@ def test_expected_splits_change_no_tree(spark):
             expected[rows] += whole.learning_rate * value
             left[rows] -= whole.learning_rate * value
     assert np.allclose(fitted["prediction"], expected)
+
+
+def test_splits_of_earlier_trees_need_no_further_job(spark, monkeypatch):
+    # Three equal effects and two splits on every way: trees take turns in which features they use.
+    rows = [(float(a), float(b), float(c), float(a + b + c)) for a in (0, 1) for b in (0, 1) for c in (0, 1)] * 20
+    df = spark.createDataFrame(rows, "a double, b double, c double, y double")
+    jobs, sums = [], boosting._sums
+    monkeypatch.setattr(boosting, "_sums", lambda *args: jobs.append(1) or sums(*args))
+    boosting.boost(df, ["a", "b", "c"], "y", boosting.Boosting(rounds=30, max_depth=2, learning_rate=0.1))
+    assert len(jobs) <= 30 + 6
