@@ -10,6 +10,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from cabcast.operators._kernels import arima as K
 from cabcast.operators._kernels.adf import adf_test
 from cabcast.operators._kernels import neural as NN
 from cabcast.operators.forecasting import neural_one_step
-from cabcast.operators.models import LinearModel, kmeans
+from cabcast.operators.models import Clustering, LinearModel, assembler, kmeans
 from cabcast.operators.ranking import contiguous_row_index
 from cabcast.operators.splits import split_stratified
 
@@ -152,3 +153,12 @@ def test_kmeans_labels_are_nearest_centres(spark):
     labelled = model.transform(df).select("x", "y", "cluster").toPandas()
     d = ((labelled[["x", "y"]].to_numpy()[:, None, :] - fitted[None]) ** 2).sum(-1)
     assert (d.argmin(1) == labelled["cluster"].to_numpy()).all()
+
+
+def test_clusterings_fitted_together_equal_those_of_mllib(spark):
+    points = np.random.default_rng(3).normal(size=(3000, 2)).cumsum(axis=0) / 20
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in points], "x double, y double").repartition(3).localCheckpoint()
+    for k, (model, cost) in zip((2, 7), Clustering(["x", "y"], (2, 7), seed=4, tol=1e-9).fit_all(df)):
+        plain = KMeans(featuresCol="features", k=k, seed=4, maxIter=1000, tol=1e-9).fit(assembler(["x", "y"]).transform(df))
+        assert np.allclose(model.stages[-1].clusterCenters(), plain.clusterCenters(), atol=1e-8)
+        assert math.isclose(cost, plain.summary.trainingCost, rel_tol=1e-8)
