@@ -38,6 +38,7 @@ _EDGE = ".,;:!?\"'()[]{}*#%&$|+-_/<>~`=\\"
 #: Marks that imitate no letter part words.
 _GAPS = sorted(set(_EDGE + "\u2013\u2014\u2026\u201c\u201d\u201e\u2018\u2019\u00ab\u00bb") - set(_DISGUISE))
 _SINGLES = re.compile(r"(?<!\S)\S \S(?!\S)")
+_RUNS = re.compile(r"(.)\1*", re.S)
 _DOUBLED = re.compile(r"([^\W\d_])\1")
 _SYMBOLS = 28  # a to z, any other letter, and everything between words
 
@@ -124,6 +125,7 @@ class Restorer:
         self.read = lru_cache(maxsize=50_000)(self._read)
         self.alone = lru_cache(maxsize=50_000)(self._alone)
         self.token = lru_cache(maxsize=100_000)(self._token)
+        self.options = lru_cache(maxsize=10_000)(self._options)
         # Answers of _may_be_none, -1 for those not needed yet.
         self.gaps = np.full(_BASE ** 4, -1, np.int8)
 
@@ -132,30 +134,29 @@ class Restorer:
 
     def _read(self, written: str) -> str:
         """The likeliest plain words behind ``written``, parted by spaces."""
-        runs = [(m.group(0)[0], len(m.group(0)), m.start(), m.end()) for m in re.finditer(r"(.)\1*", written, re.S)]
+        table = self.table
         best: dict[tuple[int, int], tuple[float, tuple | None]] = {(27, 27): (0.0, None)}
-        for char, length, start, end in runs:
+        for match in _RUNS.finditer(written):
+            start, end = match.span()
+            char = written[start]
             if char == " ":
                 # Between letters set apart one by one a gap says nothing; elsewhere it was meant.
                 apart = (start < 2 or written[start - 2] == " ") and (end + 1 >= len(written) or written[end + 1] == " ")
-                options = [("", 0.0 if apart else self.omission), (" ", 0.0)]
+                options = [("", 27, False, 0.0 if apart else self.omission), (" ", 27, False, 0.0)]
             else:
-                # Equal characters stand for one or two; two of them rather for two.
-                options = [(letter * n, self.omission if n < length == 2 else 0.0)
-                           for letter in IMITATES.get(char, char) for n in range(1, min(length, 2) + 1)]
-                if char in _EDGE:
-                    options.append((" ", 0.0))
+                options = self.options(char, min(end - start, 3))
             following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (cost, text) in best.items():
-                for letters, price in options:
-                    x, y, c = a, b, cost + price
-                    if letters != " " or b != 27:
-                        for letter in letters:
-                            code = _letter_code(letter)
-                            c += self.table[x][y][code]
-                            x, y = y, code
-                    if (x, y) not in following or c < following[x, y][0]:
-                        following[x, y] = c, (text, letters) if letters else text
+                after = table[a][b]
+                for letters, code, twice, price in options:
+                    c, state = cost + price, (a, b)
+                    if letters and (b != 27 or letters != " "):
+                        c, state = c + after[code], (b, code)
+                        if twice:
+                            c, state = c + table[b][code][code], (code, code)
+                    known = following.get(state)
+                    if known is None or c < known[0]:
+                        following[state] = c, (text, letters) if letters else text
             best = following
         _, text = min(((cost + (self.table[a][b][27] if b != 27 else 0.0), text) for (a, b), (cost, text) in best.items()),
                       key=lambda found: found[0])
@@ -165,6 +166,13 @@ class Restorer:
             letters.append(last)
         return " ".join("".join(reversed(letters)).split())
 
+    def _options(self, char: str, length: int) -> list[tuple[str, int, bool, float]]:
+        """What ``length`` equal characters (3: or more) may stand for: the letters, the code of each, whether
+        there are two, and the price.  They stand for one or two; two of them rather for two."""
+        options = [(letter * n, _letter_code(letter), n == 2, self.omission if n < length == 2 else 0.0)
+                   for letter in IMITATES.get(char, char) for n in range(1, min(length, 2) + 1)]
+        return [*options, (" ", 27, False, 0.0)] if char in _EDGE else options
+
     def _may_be_none(self, around: np.ndarray) -> np.ndarray:
         """Whether gaps may be none, by the classes of the two characters before and behind each.
 
@@ -219,6 +227,8 @@ class Restorer:
 
     def _misspelt(self, word: str) -> bool:
         """Whether some doubled letter of a plain word may stand for one."""
+        if not _DOUBLED.search(word):
+            return False
         t = self.table
         for match in _DOUBLED.finditer(word):
             k = match.start()
