@@ -123,3 +123,25 @@ def test_splits_of_earlier_trees_need_no_further_job(spark, monkeypatch):
     monkeypatch.setattr(boosting, "_sums", lambda *args: jobs.append(1) or sums(*args))
     boosting.boost(df, ["a", "b", "c"], "y", boosting.Boosting(rounds=30, max_depth=2, learning_rate=0.1))
     assert len(jobs) <= 30 + 6
+
+
+def test_rows_of_known_nodes_are_counted_once(spark, monkeypatch):
+    df = spark.range(400).selectExpr("id % 20 as a", "id % 7 as b", "cast(id % 20 * (id % 7) as double) as y")
+    counted, firsts, guessed, sums = [], [], boosting._guessed, boosting._sums
+
+    def watched(*args):
+        found = sums(*args)
+        counted.append(found[0].sum())
+        return found
+
+    def first_job(*args):
+        before = len(counted)
+        found = guessed(*args)
+        firsts.append(sum(counted[before:]))
+        return found
+
+    monkeypatch.setattr(boosting, "_guessed", first_job)
+    monkeypatch.setattr(boosting, "_sums", watched)
+    boost(df, ["a", "b"], "y", Boosting(rounds=5, max_depth=3, learning_rate=0.1))
+    # Each row counts once per feature in the first round, and later rounds know these counts.
+    assert firsts == [2 * 400, 0, 0, 0, 0]
