@@ -1,11 +1,10 @@
 """Main text of web pages.
 
-Markup settles most of it: what an ``article`` or ``main`` element holds is the article, and
-menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are not.
-Blocks that markup leaves open, on any page, are settled by its neighbours.  All word sequences of a host's
-pages outside articles form one suffix array, kept to the depth of REPEAT words: suffixes that
-agree so far and come from different pages are boilerplate.  The words they cover are removed,
-and the unique runs stay.
+What an ``article`` or ``main`` element holds is the article.  All other word sequences of a host's
+pages form one suffix array, kept to the depth of REPEAT words: suffixes that agree so far and come
+from different pages are boilerplate.  The words they cover are removed on every page, and the
+unique runs stay.  Markup then checks these: what stands in menus, headers, footers, sidebars, notices,
+adverts, forms, scripts and comments isn't part of the text, even if no other page has it.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcast.llm.storage import stored
@@ -140,8 +139,37 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
     return blocks
 
 
+def _parsed(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``url``, ``host``, the blocks ``outside`` the article and their digest ``page``, and the blocks that
+    may be ``kept``: for each its text and -1, or nothing and its number among those outside."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, numbers, outside = [], [], []
+            for html in batch.column(3):
+                texts, places, others = [], [], []
+                for zone, text in page_blocks(html.as_py()):
+                    if zone != "drop":
+                        texts.append(text if zone == "main" else "")
+                        places.append(-1 if zone == "main" else len(others))
+                    if zone != "main":
+                        others.append(text)
+                kept.append(texts)
+                numbers.append(places)
+                outside.append(others)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(kept, pa.list_(pa.string())), pa.array(numbers, pa.list_(pa.int32())),
+                 pa.array(outside, pa.list_(pa.string()))], names=["page_id", "url", "host", "kept", "numbers", "outside"])
+
+    return (pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host_of(F.col("url")).alias("host"),
+                         F.col("html").cast("string").alias("html"))
+            .mapInArrow(parse, "page_id long, url string, host string, kept array<string>, numbers array<int>, outside array<string>")
+            .withColumn("page", F.xxhash64("outside")))
+
+
 def main_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``text`` and ``n_chars`` of every row of ``pages``.
+    """``page_id``, ``url``, ``text`` and ``n_chars`` of every row of ``pages``, and ``n_repeated``, the
+    words outside its article that other pages of the host have too.
 
     Character references are decoded, white space within a block becomes one space, and
     blocks are joined by line feeds.  Null and empty pages, and pages that hold nothing
@@ -149,60 +177,42 @@ def main_text(pages: DataFrame) -> DataFrame:
     pages, nor do copies of one page; other columns are ignored; an empty table gives no
     rows.  Pages with a null URL share the empty host.
     """
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, undecided, outside = [], [], []
-            for html in batch.column(3):
-                blocks = page_blocks(html.as_py())
-                article = [text for zone, text in blocks if zone == "main"]
-                texts.append("\n".join(article))
-                kept = [(text, zone == "main") for zone, text in blocks if zone != "drop"]
-                undecided.append(kept if len(kept) > len(article) else [])
-                outside.append([text for zone, text in blocks if zone != "main"])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(texts, pa.string()), pa.array([[text for text, _ in kept] for kept in undecided], pa.list_(pa.string())),
-                 pa.array([[inside for _, inside in kept] for kept in undecided], pa.list_(pa.bool_())),
-                 pa.array(outside, pa.list_(pa.string()))],
-                names=["page_id", "url", "host", "text", "undecided", "inside", "outside"])
-
-    parsed = stored(pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host_of(F.col("url")).alias("host"),
-                                 F.col("html").cast("string").alias("html"))
-                    .mapInArrow(parse, "page_id long, url string, host string, text string, undecided array<string>, "
-                                       "inside array<boolean>, outside array<string>"), "parsed_pages")
-    settled = parsed.where("size(undecided) = 0").select("page_id", "url", "text")
-    unsettled = parsed.where("size(undecided) > 0")
-    if not unsettled.isEmpty():
-        settled = settled.union(_unique_runs(parsed, unsettled))
-    return settled.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
-
-
-def _suffixes(pages: DataFrame, blocks: str) -> DataFrame:
-    """A row for every word of ``blocks`` that REPEAT words start at, with their hash; a block
-    with fewer words is one such run."""
-    words = pages.select("*", F.posexplode(blocks).alias("block_no", "block")).withColumn("words", F.split("block", " "))
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - REPEAT + 1))
-    return (words.withColumn("start", F.explode(starts))
-            .withColumn("suffix", F.xxhash64(F.slice(F.col("words"), F.col("start"), F.lit(REPEAT)))))
-
-
-def _unique_runs(parsed: DataFrame, unsettled: DataFrame) -> DataFrame:
-    """The blocks of pages with undecided ones: those inside an article whole, the others
-    without the runs of words that other pages of the host have too."""
-    hosts = unsettled.select("host").distinct()
-    page = F.xxhash64("outside")
-    repeated = (_suffixes(parsed.join(hosts, "host", "left_semi").select("host", page.alias("page"), "outside"), "outside")
-                .groupBy("host", "suffix").agg(F.min("page").alias("one"), F.max("page").alias("other"))
-                .where("one <> other").select("host", "suffix"))
-    keyed = stored(unsettled.select("page_id", "url", "host", "undecided", "inside", F.expr("uuid()").alias("row")), "unsettled_pages")
-    left_open = F.transform("undecided", lambda block, i: F.when(F.get("inside", i), "").otherwise(block)).alias("left_open")
-    covered = (_suffixes(keyed.select("row", "host", left_open), "left_open").join(repeated, ["host", "suffix"], "left_semi")
-               .groupBy("row", "block_no").agg(F.collect_set("start").alias("starts")))
-    word_left = lambda word, i: ~F.exists("starts", lambda s: (i + 1 >= s) & (i + 1 < s + REPEAT))
-    blocks = (keyed.select("row", F.posexplode("undecided").alias("block_no", "block")).join(covered, ["row", "block_no"], "left")
-              .withColumn("left", F.when(F.col("starts").isNull(), F.col("block"))
-                          .otherwise(F.array_join(F.filter(F.split("block", " "), word_left), " ")))
-              .where("left <> ''")
-              .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("block_no", "left"))).alias("blocks")))
-    return keyed.join(blocks, "row", "left").select(
-        "page_id", "url", F.coalesce(F.array_join(F.col("blocks.left"), "\n"), F.lit("")).alias("text"))
+    # Articles are the larger part by far.  Reading them anew takes less room than storing them.
+    parsed = _parsed(pages)
+    outside = stored(parsed.where("size(outside) > 0").select("host", "page", "outside").dropDuplicates(["host", "page"]), "page_blocks")
+    own = _unique_runs(outside).hint("shuffle_hash")
+    # Markup has the last word: what it rules out isn't among the kept blocks.
+    blocks = F.transform("kept", lambda block, i: F.when(F.get("numbers", i) < 0, block).otherwise(F.get("own", F.get("numbers", i))))
+    text = F.array_join(F.filter(blocks, lambda block: block != ""), "\n")
+    return (parsed.drop("outside").join(own, ["host", "page"], "left").select("page_id", "url", text.alias("text"), "n_repeated")
+            .select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"), F.coalesce("n_repeated", F.lit(0)).alias("n_repeated")))
+
+
+def _repeated_runs(blocks: DataFrame) -> DataFrame:
+    """The suffix array of each host: its ``blocks`` with the ``starts`` of runs that other pages have too.
+
+    Suffixes are sorted by their first REPEAT words, so that those which agree so far are neighbours; a block
+    with fewer words is one suffix.  Equal blocks enter the array once, with the first and last of their pages.
+    """
+    words = F.split("block", " ")
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - REPEAT + 1))
+    suffixes = (blocks.groupBy("host", "block").agg(F.min("page").alias("first"), F.max("page").alias("last"))
+                .withColumn("start", F.explode(starts))
+                .withColumn("suffix", F.array_join(F.slice(words, F.col("start"), F.lit(REPEAT)), " ")))
+    alike = Window.partitionBy("host", "suffix")
+    return (suffixes.withColumn("repeated", F.min("first").over(alike) != F.max("last").over(alike)).where("repeated")
+            .groupBy("host", "block").agg(F.collect_set("start").alias("starts")))
+
+
+def _unique_runs(outside: DataFrame) -> DataFrame:
+    """Per ``host`` and ``page`` its ``own`` words in each block, without the runs that other pages of the host
+    have too, and the number of words in these."""
+    blocks = outside.select("host", "page", F.posexplode("outside").alias("number", "block"))
+    words = F.split("block", " ")
+    left = F.filter(words, lambda word, i: ~F.exists("starts", lambda s: (i + 1 >= s) & (i + 1 < s + REPEAT)))
+    shared = _repeated_runs(blocks).select("host", "block", F.array_join(left, " ").alias("left"),
+                                           (F.size(words) - F.size(left)).cast("long").alias("n"))
+    return (blocks.join(shared, ["host", "block"], "left")
+            .groupBy("host", "page").agg(F.array_sort(F.collect_list(F.struct("number", F.coalesce("left", "block").alias("left")))).alias("found"),
+                                         F.coalesce(F.sum("n"), F.lit(0)).alias("n_repeated"))
+            .select("host", "page", F.col("found.left").alias("own"), "n_repeated"))

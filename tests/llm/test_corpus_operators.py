@@ -101,6 +101,14 @@ def test_text_outside_article_elements_is_kept_unless_repeated(spark):
     assert {r["page_id"]: r["text"] for r in rows} == {i: f"{body}\nShort teaser {i}" for i, body in enumerate(bodies)}
 
 
+def test_repeated_words_are_found_on_pages_that_markup_settles(spark):
+    # Made up for the test.
+    page = "<article>Story {0}</article><aside>Reader {0} writes</aside><footer>All rights reserved by the harbour press {0}</footer>"
+    rows = main_text(spark.createDataFrame([(i, f"http://{host}.example/{i}", page.format(i)) for i, host in enumerate("aab")],
+                                           "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: (r["text"], r["n_repeated"]) for r in rows} == {0: ("Story 0", 7), 1: ("Story 1", 7), 2: ("Story 2", 0)}
+
+
 def test_archive_round_trip(spark):
     html = ["<p>é</p>", "<p>é</p>", "", None, "x" * 100_000, "<p>é</p>"]
     urls = ["http://a.example/1", "http://b.example/?q=1\r\n", None, "no scheme", "http://a.example/1", "http://a.example/1"]
